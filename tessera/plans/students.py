@@ -287,3 +287,20 @@ SELECT student_id, course, academic_year, admission_grade, previous_qualificatio
             WHEN 'dropout' THEN 'Dropout' WHEN 'graduate' THEN 'Graduate' WHEN 'enrolled' THEN 'Enrolled' END AS target,
        recorded_at, CAST(versions AS INTEGER) AS versions
 FROM ranked WHERE _pick = 1"""
+
+
+def stratified_kfold_assign(spark: SparkSession, base: str, k: int = 10, seed: int = 42) -> DataFrame:
+    """Ten folds (1..10) per current student, balanced within each outcome class.
+
+    NULL and unrecognised outcomes form one class of their own. The table is
+    written below the shared checkpoint folder and returned as read back, so
+    later jobs reuse one fixed assignment.
+    """
+    from tessera.operators.split import assign_folds
+    from tessera.session import scratch_table_path
+
+    cur = current_students(spark, base).select("student_id", F.coalesce("label", F.lit("")).alias("_class"))
+    folds = assign_folds(cur, "student_id", k, seed, strata=["_class"], base=1).select("student_id", "fold")
+    path = scratch_table_path(spark, "student-folds")
+    folds.write.parquet(path)
+    return spark.read.parquet(path)
