@@ -137,3 +137,41 @@ def centered_scatter(gram: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     mu = s / n
     scatter = gram[1:, 1:] - np.outer(s, s) / n
     return float(n), mu, scatter
+
+
+def array_gram(df: DataFrame, column: str, dim: int, shift: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Gram matrix of ``[1, v - shift]`` for a fixed-length ``array<double>`` column.
+
+    Each task stacks its Arrow batch into a matrix and adds ``Z' Z``; the
+    partial matrices (``(dim + 1)^2`` numbers per task) are summed by key.
+    ``shift`` defaults to the column-wise mean, found in a first cheap pass.
+    """
+    if shift is None:
+        means = df.select(F.posexplode(column).alias("k", "v")).groupBy("k").agg(F.avg("v").alias("m")).collect()
+        shift = np.zeros(dim)
+        for r in means:
+            shift[r["k"]] = r["m"]
+    shift = np.asarray(shift, dtype=float)
+    d = dim + 1
+    iu = np.triu_indices(d)
+
+    def partial(batches):
+        acc = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.vstack(pdf[column].to_numpy()).astype(float) - shift
+            z = np.hstack([np.ones((len(x), 1)), x])
+            m = (z.T @ z)[iu]
+            acc = m if acc is None else acc + m
+        if acc is not None:
+            yield pd.DataFrame({"g": np.zeros(len(acc), dtype=np.int64), "k": np.arange(len(acc), dtype=np.int32),
+                                "v": acc})
+
+    sums = _sum_partials(df.select(column).mapInPandas(partial, _PARTIAL_SCHEMA))
+    flat = np.zeros(len(iu[0]))
+    got = sums.get(0, np.zeros(0))
+    flat[: len(got)] = got
+    m = np.zeros((d, d))
+    m[iu] = flat
+    return m + np.triu(m, 1).T, shift

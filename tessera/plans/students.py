@@ -304,3 +304,29 @@ def stratified_kfold_assign(spark: SparkSession, base: str, k: int = 10, seed: i
     path = scratch_table_path(spark, "student-folds")
     folds.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def _pca(spark: SparkSession, base: str):
+    from tessera.operators import moments, pca
+
+    rows = current_students(spark, base).select("student_id", *FEATURES).na.drop(subset=FEATURES)
+    grams, shift = moments.complete_gram(rows, FEATURES)
+    return rows, pca.from_gram(grams[0], shift, standardise=True)
+
+
+def pca_variance(spark: SparkSession, base: str) -> DataFrame:
+    """Eigenvalue, variance share and cumulative share of each principal component."""
+    _, comps = _pca(spark, base)
+    return comps.variance_table(spark)
+
+
+def pca_loadings(spark: SparkSession, base: str) -> DataFrame:
+    """Loadings of every principal direction, signed so the largest entry is positive."""
+    _, comps = _pca(spark, base)
+    return comps.loadings_table(spark, FEATURES)
+
+
+def pca_scores(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+    """Scores of each complete current record on the first three directions."""
+    rows, comps = _pca(spark, base)
+    return rows.select("student_id", *[c.alias(f"pc{i + 1}") for i, c in enumerate(comps.score_columns(FEATURES, k))])

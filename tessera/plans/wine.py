@@ -135,3 +135,52 @@ def stratified_holdout_split(spark: SparkSession, base: str, test_size: float =
     parts = split.stratified_holdout(wines(spark, base).select("sample_id", "is_red"), "sample_id", "is_red",
                                      test_size, seed)
     return parts.select("sample_id", "part")
+
+
+def _ols(df: DataFrame, features: list[str], target: str):
+    from tessera.operators import linear
+
+    cols = features + [target]
+    grams, shift = moments.complete_gram(df, cols)
+    m = linear.Moments.from_gram(grams[0])
+    ft = linear.fit(m, 0.0, standardise=False)
+    intercept = ft.intercept + shift[-1] - float(ft.beta @ shift[:-1])
+    return ft, intercept, m
+
+
+def wine_ols_fit(spark: SparkSession, base: str) -> DataFrame:
+    """Least-squares weights of alcohol on the ten other raw measures, with intercept."""
+    feats = [c for c in MEASURES if c != "alcohol"]
+    ft, intercept, m = _ols(complete_wines(spark, base), feats, "alcohol")
+    rows = [(f, float(b), int(m.n)) for f, b in zip(feats, ft.beta)] + [("intercept", float(intercept), int(m.n))]
+    return spark.createDataFrame(rows, "feature string, weight double, n_rows long")
+
+
+def wine_ols_residuals(spark: SparkSession, base: str) -> DataFrame:
+    """Prediction and residual (alcohol - prediction) of the least-squares fit for every complete sample."""
+    feats = [c for c in MEASURES if c != "alcohol"]
+    rows = complete_wines(spark, base)
+    ft, intercept, _ = _ols(rows, feats, "alcohol")
+    pred = F.lit(float(intercept))
+    for f, b in zip(feats, ft.beta):
+        pred = pred + F.col(f) * F.lit(float(b))
+    return rows.select("sample_id", "alcohol", pred.alias("prediction"), (F.col("alcohol") - pred).alias("residual"))
+
+
+def poly_terms() -> dict:
+    """Polynomial and interaction terms of density and residual sugar, in output order."""
+    d, s = F.col("density"), F.col("residual_sugar")
+    return {"density": d, "density^2": d * d, "density^3": d * d * d,
+            "residual_sugar": s, "residual_sugar^2": s * s, "density*residual_sugar": d * s}
+
+
+def wine_polynomial_fit(spark: SparkSession, base: str) -> DataFrame:
+    """Least squares of alcohol on powers of density and residual sugar and their product; training MSE."""
+    src = wines(spark, base).na.drop(subset=["alcohol", "density", "residual_sugar"])
+    exprs = poly_terms()
+    names = [f"t{i}" for i in range(len(exprs))]
+    terms = src.select(*[e.alias(n) for n, e in zip(names, exprs.values())], F.col("alcohol"))
+    ft, intercept, m = _ols(terms, names, "alcohol")
+    mse = ft.train_sse / m.n
+    rows = [(t, float(b), float(mse)) for t, b in zip(exprs, ft.beta)] + [("intercept", float(intercept), float(mse))]
+    return spark.createDataFrame(rows, "term string, weight double, mse double")
