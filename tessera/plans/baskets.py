@@ -36,3 +36,19 @@ lv AS (SELECT list(DISTINCT i ORDER BY i) AS ids FROM (SELECT unnest(items) AS i
 SELECT basket_id, list_transform(ids, lambda i: CAST(list_contains(items, i) AS INTEGER)) AS indicators,
        CAST(ids AS INTEGER[]) AS item_ids
 FROM b, lv WHERE len(items) > 0"""
+
+
+def frequent_course_itemsets(spark: SparkSession, base: str, min_support: float = 0.02) -> DataFrame:
+    """Every course set held by at least ``min_support`` of all baskets (empty ones included)."""
+    from tessera.operators import rules
+
+    return rules.frequent_itemsets(baskets(spark, base), "items", min_support)
+
+
+def course_association_rules(spark: SparkSession, base: str, min_support: float = 0.02,
+                             min_confidence: float = 0.5) -> DataFrame:
+    """Rules X -> Y between course sets, multi-item consequents included, above both thresholds."""
+    from tessera.operators import rules
+
+    sets = frequent_course_itemsets(spark, base, min_support)
+    return rules.association_rules(sets, min_confidence)

@@ -184,3 +184,13 @@ def wine_polynomial_fit(spark: SparkSession, base: str) -> DataFrame:
     mse = ft.train_sse / m.n
     rows = [(t, float(b), float(mse)) for t, b in zip(exprs, ft.beta)] + [("intercept", float(intercept), float(mse))]
     return spark.createDataFrame(rows, "term string, weight double, mse double")
+
+
+def wine_numeric_rules(spark: SparkSession, base: str, min_support: float = 0.3,
+                       min_confidence: float = 0.6) -> DataFrame:
+    """Association rules over the median-split items of every wine sample."""
+    from tessera.operators import rules
+
+    items = wine_median_items(spark, base)
+    sets = rules.frequent_itemsets(items, "items", min_support)
+    return rules.association_rules(sets, min_confidence)
