@@ -7,8 +7,10 @@ group.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import clean, encode, moments, profile, resample
@@ -93,3 +95,120 @@ def _root(cov: np.ndarray) -> np.ndarray:
     """A matrix root L with L L' = cov, also for a singular covariance."""
     vals, vecs = np.linalg.eigh((cov + cov.T) / 2)
     return vecs * np.sqrt(np.clip(vals, 0.0, None))
+
+
+# Neighbours used by the density-based outlier scores.
+OUTLIER_K = 5
+
+
+def _points(spark: SparkSession, base: str) -> DataFrame:
+    from tessera.operators.neighbours import vector
+
+    return complete_specimens(spark, base).select(F.col("specimen_id").alias("id"), "species", vector(MEASURES).alias("v"))
+
+
+def specimen_knn_loo_sweep(spark: SparkSession, base: str, max_k: int = 40) -> DataFrame:
+    """Leave-one-out error of k-nearest-neighbour species votes for every k up to 40.
+
+    One neighbour table at the largest k serves every k: running vote counts
+    along each row's ordered neighbours give the prediction at each k.
+    """
+    from tessera.operators import neighbours
+
+    pts = _points(spark, base).where(F.col("species").isNotNull())
+    classes = encode.distinct_levels(pts, "species")
+    nn = neighbours.knn_table(pts.select(F.col("id").alias("qid"), "v"), pts.select(F.col("id").alias("rid"), "v"),
+                              max_k, exclude_self=True)
+    lab = pts.select(F.col("id").alias("rid"), F.col("species").alias("_ns"))
+    votes = nn.join(lab, "rid")
+    upto = Window.partitionBy("qid").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
+    counted = votes.select("qid", "rank", *[F.sum((F.col("_ns") == c).cast("int")).over(upto).alias(f"_c{i}")
+                                            for i, c in enumerate(classes)])
+    # Classes are in alphabetical order, and a later class wins only with strictly more votes.
+    best = F.lit(classes[0])
+    top = F.col("_c0")
+    for i in range(1, len(classes)):
+        best = F.when(F.col(f"_c{i}") > top, F.lit(classes[i])).otherwise(best)
+        top = F.greatest(top, F.col(f"_c{i}"))
+    pred = counted.select("qid", F.col("rank").alias("k"), best.alias("_pred"))
+    truth = pts.select(F.col("id").alias("qid"), "species")
+    return (pred.join(truth, "qid").groupBy("k")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.avg((F.col("_pred") != F.col("species")).cast("double")).alias("error_rate"))
+            .select(F.col("k").cast("int"), "n_rows", "error_rate"))
+
+
+def knn_outlier_scores(points: DataFrame, k: int = OUTLIER_K) -> DataFrame:
+    """``(id, knn_density, ard, kth_distance)`` from one leave-one-out neighbour table."""
+    from tessera.operators import neighbours
+
+    nn = neighbours.knn_table(points.select(F.col("id").alias("qid"), "v"),
+                              points.select(F.col("id").alias("rid"), "v"), k, exclude_self=True)
+    dens = nn.groupBy("qid").agg(
+        F.when(F.avg("distance") > 0, 1.0 / F.avg("distance")).alias("knn_density"),
+        F.max(F.when(F.col("rank") == k, F.col("distance"))).alias("kth_distance"))
+    nd = dens.select(F.col("qid").alias("rid"), F.col("knn_density").alias("_nd"))
+    ard = (nn.join(nd, "rid").groupBy("qid")
+           .agg(F.avg("_nd").alias("_mean"), F.count_if(F.col("_nd").isNull()).alias("_nulls")))
+    return (dens.join(ard, "qid", "left")
+            .select(F.col("qid").alias("id"), "knn_density",
+                    F.when((F.col("_nulls") == 0) & F.col("knn_density").isNotNull() & (F.col("_mean") > 0),
+                           F.col("knn_density") / F.col("_mean")).alias("ard"),
+                    "kth_distance"))
+
+
+def specimen_knn_outlier_scores(spark: SparkSession, base: str) -> DataFrame:
+    """kNN density, average relative density and 5th-neighbour distance of every specimen."""
+    return knn_outlier_scores(_points(spark, base)).withColumnRenamed("id", "specimen_id")
+
+
+def loo_kde(points: DataFrame, dims: int, exponents=range(-10, 3)) -> DataFrame:
+    """Leave-one-out Gaussian density per row with the width chosen by summed log density.
+
+    Candidate widths are V * 2^e with V the largest column variance; all of
+    them are scored in one pair pass.
+    """
+    from tessera.operators import neighbours
+
+    n = points.count()
+    var = (points.select(F.posexplode("v").alias("j", "x")).groupBy("j").agg(F.var_pop("x").alias("s"))
+           .agg(F.max("s")).first()[0])
+    widths = [float(var) * 2.0 ** e for e in exponents]
+    sums = neighbours.loo_gaussian_log_sums(points.select("id", "v"), widths)
+    w_arr = F.array(*[F.lit(w) for w in widths])
+    w = F.element_at(w_arr, F.col("w_index") + 1)
+    logd = F.col("log_sum") - F.log(F.lit(float(n - 1))) - F.lit(dims / 2.0) * F.log(F.lit(2 * math.pi) * w)
+    scored = sums.select("qid", "w_index", logd.alias("log_density")).cache()
+    totals = scored.groupBy("w_index").agg(F.sum("log_density").alias("_t")).collect()
+    best = min(totals, key=lambda r: (-r["_t"], r["w_index"]))["w_index"]
+    return (scored.where(F.col("w_index") == best)
+            .select(F.col("qid").alias("id"), F.exp("log_density").alias("density"), "log_density",
+                    F.lit(widths[best]).alias("width")))
+
+
+def specimen_loo_kde(spark: SparkSession, base: str) -> DataFrame:
+    """Leave-one-out kernel density of every specimen, width chosen by held-out likelihood."""
+    # Each row has at least one other row, so every row gets a finite log density.
+    return loo_kde(_points(spark, base), len(MEASURES)).withColumnRenamed("id", "specimen_id")
+
+
+def top_by_score(scores: DataFrame, id_col: str, columns: dict, k: int = 20) -> DataFrame:
+    """The k most outlying rows per score: ``columns`` maps score name to True when low is outlying."""
+    out = None
+    for name, low in columns.items():
+        v = F.col(name)
+        top = (scores.where(v.isNotNull()).select(id_col, v.alias("value")).orderBy(*[
+            F.col("value").asc() if low else F.col("value").desc(), F.col(id_col).asc()]).limit(k))
+        ranked = top.select(F.lit(name).alias("score"),
+                            F.row_number().over(Window.orderBy(F.col("value").asc() if low else F.col("value").desc(),
+                                                               F.col(id_col).asc())).cast("int").alias("rank"),
+                            id_col, "value")
+        out = ranked if out is None else out.unionByName(ranked)
+    return out
+
+
+def specimen_top_outliers(spark: SparkSession, base: str) -> DataFrame:
+    """Twenty most outlying specimens by LOO density, kNN density, ARD (low) and 5th-neighbour distance (high)."""
+    kde = specimen_loo_kde(spark, base).select("specimen_id", "density")
+    knn = specimen_knn_outlier_scores(spark, base)
+    both = kde.join(knn, "specimen_id", "full_outer").cache()
+    return top_by_score(both, "specimen_id", {"density": True, "knn_density": True, "ard": True, "kth_distance": False})

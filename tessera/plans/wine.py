@@ -194,3 +194,47 @@ def wine_numeric_rules(spark: SparkSession, base: str, min_support: float = 0.3,
     items = wine_median_items(spark, base)
     sets = rules.frequent_itemsets(items, "items", min_support)
     return rules.association_rules(sets, min_confidence)
+
+
+# Measures compared by wine_similarity_to_query.
+SIMILARITY_MEASURES = ["fixed_acidity", "volatile_acidity", "citric_acid", "residual_sugar", "chlorides"]
+
+
+def wine_similarity_to_query(spark: SparkSession, base: str, query_id: int | None = None) -> DataFrame:
+    """SMC, Jaccard, extended Jaccard, cosine and correlation of every sample with a query sample.
+
+    The binary forms split each measure at its exact median over the kept rows
+    (one set of medians for both sides). The query row is a handful of numbers
+    and enters every expression as a literal.
+    """
+    from tessera.operators.quantiles import exact_medians
+
+    cols = SIMILARITY_MEASURES
+    kept = wines(spark, base).na.drop(subset=cols)
+    if query_id is None:
+        query_id = kept.agg(F.min("sample_id")).first()[0]
+    q = kept.where(F.col("sample_id") == query_id).select(*cols).first()
+    med = exact_medians(kept, cols)
+    qx = [float(q[c]) for c in cols]
+    qb = [1 if qx[i] > med[c] else 0 for i, c in enumerate(cols)]
+    p = len(cols)
+    yb = [(F.col(c) > F.lit(med[c])).cast("int") for c in cols]
+    f11 = sum((b * F.lit(qb[i]) for i, b in enumerate(yb)), F.lit(0))
+    f00 = sum(((1 - b) * F.lit(1 - qb[i]) for i, b in enumerate(yb)), F.lit(0))
+    y = [F.col(c) for c in cols]
+    xy = sum((v * F.lit(qx[i]) for i, v in enumerate(y)), F.lit(0.0))
+    yy = sum((v * v for v in y), F.lit(0.0))
+    xx = float(sum(v * v for v in qx))
+    qm = sum(qx) / p
+    qc = [v - qm for v in qx]
+    ym = sum(y, F.lit(0.0)) / p
+    cov = sum(((v - ym) * F.lit(qc[i]) for i, v in enumerate(y)), F.lit(0.0))
+    yvar = sum(((v - ym) * (v - ym) for v in y), F.lit(0.0))
+    qvar = float(sum(v * v for v in qc))
+    return kept.where(F.col("sample_id") != query_id).select(
+        "sample_id",
+        ((f11 + f00) / F.lit(float(p))).alias("smc"),
+        F.when(f00 < p, f11 / (F.lit(p) - f00)).alias("jaccard"),
+        F.when(F.lit(xx) + yy - xy != 0, xy / (F.lit(xx) + yy - xy)).alias("ext_jaccard"),
+        F.when((yy > 0) & F.lit(xx > 0), xy / F.sqrt(yy * F.lit(xx))).alias("cosine"),
+        F.when((yvar > 0) & F.lit(qvar > 0), cov / F.sqrt(yvar * F.lit(qvar))).alias("correlation"))
