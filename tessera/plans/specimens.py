@@ -212,3 +212,35 @@ def specimen_top_outliers(spark: SparkSession, base: str) -> DataFrame:
     knn = specimen_knn_outlier_scores(spark, base)
     both = kde.join(knn, "specimen_id", "full_outer").cache()
     return top_by_score(both, "specimen_id", {"density": True, "knn_density": True, "ard": True, "kth_distance": False})
+
+
+def _kmeans_assign(pts: DataFrame, k: int, seed: int = 42):
+    from tessera.operators import models
+
+    model = models.kmeans_best(pts, MEASURES, k, seed=seed)
+    centres = np.array([np.asarray(c, dtype=float) for c in model.clusterCenters()])
+    cluster, dist = models.nearest_centre(MEASURES, centres)
+    return pts.select("specimen_id", "species", cluster.alias("cluster"), dist.alias("distance")), centres
+
+
+def specimen_kmeans(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+    """k-means clusters (best of several starts) with each row's centroid, distance and the inertia."""
+    pts = complete_specimens(spark, base).cache()
+    assigned, centres = _kmeans_assign(pts, k)
+    assigned = assigned.cache()
+    inertia = assigned.agg(F.sum(F.col("distance") ** 2)).first()[0]
+    cent = F.element_at(F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres]), F.col("cluster"))
+    return assigned.select("specimen_id", F.col("cluster").cast("int"), "distance", cent.alias("centroid"),
+                           F.lit(float(inertia)).alias("inertia"))
+
+
+def kmeans_validity_sweep(spark: SparkSession, base: str, ks=range(2, 11)) -> DataFrame:
+    """Rand, Jaccard, NMI, purity and entropy of k-means clusters against species for K = 2..10."""
+    from tessera.operators import cluster
+
+    pts = complete_specimens(spark, base).cache()
+    out = []
+    for k in ks:
+        assigned, _ = _kmeans_assign(pts, k)
+        out.append((k, *cluster.external_validity(assigned, "species", "cluster")))
+    return spark.createDataFrame(out, "k int, rand double, jaccard double, nmi double, purity double, entropy double")

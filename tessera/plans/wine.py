@@ -238,3 +238,64 @@ def wine_similarity_to_query(spark: SparkSession, base: str, query_id: int | Non
         F.when(F.lit(xx) + yy - xy != 0, xy / (F.lit(xx) + yy - xy)).alias("ext_jaccard"),
         F.when((yy > 0) & F.lit(xx > 0), xy / F.sqrt(yy * F.lit(xx))).alias("cosine"),
         F.when((yvar > 0) & F.lit(qvar > 0), cov / F.sqrt(yvar * F.lit(qvar))).alias("correlation"))
+
+
+def _standardised_wines(spark: SparkSession, base: str) -> DataFrame:
+    rows = complete_wines(spark, base).cache()
+    return rows.select("sample_id", F.col("is_red").cast("double").alias("is_red"), *encode.zscore(rows, MEASURES))
+
+
+def wine_random_forest(spark: SparkSession, base: str, trees: int = 100) -> DataFrame:
+    """Red-wine probability from a forest of 100 bootstrap trees with random feature subsets."""
+    from tessera.operators import models
+
+    rows = _standardised_wines(spark, base)
+    model = models.random_forest(rows, MEASURES, "is_red", trees)
+    p = models.probabilities(model, rows, MEASURES, ["sample_id"])
+    return p.select("sample_id", F.col("prob")[1].alias("p_red"), (F.col("prob")[1] > 0.5).cast("int").alias("predicted"))
+
+
+def wine_logistic_lambda_path(spark: SparkSession, base: str, exponents=range(-8, 3)) -> DataFrame:
+    """Holdout train and test error and weight norm of L2 logistic colour models over a penalty grid.
+
+    All penalties are fitted together by the batched Newton kernel: one pass
+    over the rows per iteration for the whole grid.
+    """
+    from tessera.operators import glm
+
+    rows = _standardised_wines(spark, base)
+    parts = split.stratified_holdout(rows, "sample_id", "is_red", 1.0 / 3.0, seed=42)
+    parts = parts.select("sample_id", "is_red", "part", F.array(*MEASURES).alias("x")).cache()
+    lams = [10.0 ** e for e in exponents]
+    train = parts.where(F.col("part") == "train")
+    model = glm.fit(train, "x", "is_red", len(MEASURES), 1, lams)
+    errs = []
+    for k in range(len(lams)):
+        (p,) = glm.probability_columns("x", model.coef[k, 0:1], model.intercept[k, 0:1])
+        errs.append(F.avg(((p > 0.5).cast("double") != F.col("is_red")).cast("double")).alias(f"e{k}"))
+    by_part = {r["part"]: r for r in parts.groupBy("part").agg(*errs).collect()}
+    out = [(lam, by_part["train"][f"e{k}"], by_part["test"][f"e{k}"] if "test" in by_part else None,
+            float(np.linalg.norm(model.coef[k]))) for k, lam in enumerate(lams)]
+    best = min(range(len(out)), key=lambda i: (out[i][2], i))
+    rows_out = [(lam, tr, te, wn, i == best) for i, (lam, tr, te, wn) in enumerate(out)]
+    return spark.createDataFrame(rows_out, "lambda double, train_error double, test_error double, "
+                                           "weight_norm double, is_best boolean")
+
+
+def wine_decision_grid(spark: SparkSession, base: str, resolution: int = 100, lam: float = 1.0) -> DataFrame:
+    """Red-wine probability of a two-feature logistic model on a 100 x 100 grid over the data range."""
+    from tessera.operators import glm
+
+    feats = ["alcohol", "volatile_acidity"]
+    rows = wines(spark, base).na.drop(subset=feats + ["is_red"]).select(*feats, "is_red", F.array(*feats).alias("x"))
+    rows = rows.cache()
+    model = glm.fit(rows, "x", "is_red", 2, 1, [lam])
+    r = rows.agg(*[F.min(c).alias(f"lo_{c}") for c in feats], *[F.max(c).alias(f"hi_{c}") for c in feats]).first()
+    w = model.coef[0, 0]
+    i = F.floor(F.col("id") / resolution)
+    j = F.col("id") % resolution
+    a = F.lit(r["lo_alcohol"]) + i * F.lit((r["hi_alcohol"] - r["lo_alcohol"]) / resolution)
+    v = F.lit(r["lo_volatile_acidity"]) + j * F.lit((r["hi_volatile_acidity"] - r["lo_volatile_acidity"]) / resolution)
+    z = F.lit(float(model.intercept[0, 0])) + a * F.lit(float(w[0])) + v * F.lit(float(w[1]))
+    return spark.range(resolution * resolution).select(a.alias("alcohol"), v.alias("volatile_acidity"),
+                                                       (1.0 / (1.0 + F.exp(-z))).alias("p_red"))
