@@ -299,3 +299,48 @@ def wine_decision_grid(spark: SparkSession, base: str, resolution: int = 100, la
     z = F.lit(float(model.intercept[0, 0])) + a * F.lit(float(w[0])) + v * F.lit(float(w[1]))
     return spark.range(resolution * resolution).select(a.alias("alcohol"), v.alias("volatile_acidity"),
                                                        (1.0 / (1.0 + F.exp(-z))).alias("p_red"))
+
+
+def wine_decision_tree(spark: SparkSession, base: str, max_depth: int = 10, min_split: int = 100) -> DataFrame:
+    """Node table of an exact Gini tree for wine colour (split only nodes of 100+ rows, depth up to 10)."""
+    from tessera.operators import tree
+
+    rows = complete_wines(spark, base).select(F.lit(0).alias("tree"), F.col("sample_id").alias("rid"),
+                                              F.lit(True).alias("train"), "is_red", *MEASURES)
+    nodes = tree.grow(rows, MEASURES, "is_red", max_depth, min_split)
+    return nodes.select(F.col("node_id").cast("int"), F.col("parent_id").cast("int"), F.col("depth").cast("int"),
+                        "feature", "threshold", F.col("n").cast("long"), F.col("n_red").cast("long"), "gini",
+                        F.col("predicted").cast("int"))
+
+
+def wine_tree_depth_sweep(spark: SparkSession, base: str, depths=range(2, 21), k: int = 10, seed: int = 42) -> DataFrame:
+    """Ten-fold train and test error of Gini trees limited to each depth from 2 to 20.
+
+    A tree limited to depth d is the top of the tree grown to depth 20, so the
+    ten fold trees are grown once, together, and the error at every depth is
+    read off while they grow.
+    """
+    from tessera.operators import tree
+
+    rows = split.assign_folds(complete_wines(spark, base), "sample_id", k, seed, base=1)
+    # Every row takes part in all k trees: training rows for k - 1 of them, held out for one.
+    reps = rows.select(F.explode(F.sequence(F.lit(1), F.lit(k))).alias("tree"), "fold",
+                       F.col("sample_id").alias("rid"), "is_red", *MEASURES)
+    reps = reps.select("*", (F.col("tree") != F.col("fold")).alias("train")).drop("fold")
+    errors = {}
+
+    def record(depth, state, stats):
+        pred = state.join(stats.select("tree", "node", "predicted"), ["tree", "node"])
+        wrong = (pred.groupBy("tree", "train").agg(F.avg((F.col("predicted") != F.col("_y")).cast("double")).alias("e"))
+                 .collect())
+        errors[depth] = wrong
+
+    tree.grow(reps, MEASURES, "is_red", max(depths), 2, on_level=record)
+    out = []
+    last = max(errors)
+    for d in depths:
+        got = errors[min(d, last)]
+        tr = [r["e"] for r in got if r["train"]]
+        te = [r["e"] for r in got if not r["train"]]
+        out.append((d, float(np.mean(tr)), float(np.mean(te))))
+    return spark.createDataFrame(out, "max_depth int, train_error double, test_error double")

@@ -78,3 +78,30 @@ def test_validity_measures_match_pair_counting(spark):
     h = -(2 / 3 * math.log(2 / 3) + 1 / 3 * math.log(1 / 3))
     assert entropy == pytest.approx((3 * h + 3 * h + 2 * math.log(2)) / 8)
     assert 0 <= nmi <= 1
+
+
+def test_tree_root_split_is_the_exact_best(spark, small):
+    df = wine.complete_wines(spark, small).toPandas()
+    x, y = df[wine.MEASURES].to_numpy(float), df["is_red"].to_numpy(int)
+    n = len(y)
+
+    def gini(c, r):
+        return 0.0 if c == 0 else 1 - (r / c) ** 2 - (1 - r / c) ** 2
+
+    best = None
+    for j, _ in enumerate(wine.MEASURES):
+        vals = np.unique(x[:, j])
+        for a, b in zip(vals, vals[1:]):
+            t = (a + b) / 2
+            left = x[:, j] <= t
+            imp = (left.sum() * gini(left.sum(), y[left].sum()) + (~left).sum() * gini((~left).sum(), y[~left].sum())) / n
+            if best is None or imp < best[0] - 1e-12:
+                best = (imp, wine.MEASURES[j], t)
+    nodes = wine.wine_decision_tree(spark, small).toPandas().set_index("node_id")
+    root = nodes.loc[0]
+    assert root["feature"] == best[1] and root["threshold"] == pytest.approx(best[2])
+    assert root["n"] == n and root["n_red"] == y.sum()
+    inner = nodes[nodes["feature"].notna()]
+    for node_id in inner.index:
+        kids = nodes[nodes["parent_id"] == node_id]
+        assert kids["n"].sum() == nodes.loc[node_id, "n"]
