@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators import clean, encode, moments, profile, resample
+from tessera.operators import clean, encode, moments, profile, resample, split
 from tessera.plans.common import load
 
 MEASURES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
@@ -244,3 +244,54 @@ def kmeans_validity_sweep(spark: SparkSession, base: str, ks=range(2, 11)) -> Da
         assigned, _ = _kmeans_assign(pts, k)
         out.append((k, *cluster.external_validity(assigned, "species", "cluster")))
     return spark.createDataFrame(out, "k int, rand double, jaccard double, nmi double, purity double, entropy double")
+
+
+def _mixture_rows(spark: SparkSession, base: str, k_folds: int = 0, seed: int = 42) -> DataFrame:
+    from tessera.operators.neighbours import vector
+
+    pts = complete_specimens(spark, base).select(F.col("specimen_id").alias("id"), vector(MEASURES).alias("x"))
+    if k_folds:
+        return split.assign_folds(pts, "id", k_folds, seed, base=1)
+    return pts.withColumn("fold", F.lit(1))
+
+
+def specimen_gaussian_mixture(spark: SparkSession, base: str, k: int = 3, starts: int = 3) -> DataFrame:
+    """Full-covariance Gaussian mixture (best of several starts): component, posterior and log density per row."""
+    from tessera.operators import mixture
+
+    rows = _mixture_rows(spark, base).cache()
+    fitted = mixture.fit(rows, len(MEASURES), [mixture.Mixture(k, 0, s) for s in range(starts)])
+    best = max(fitted, key=lambda m: m.loglik)
+    return mixture.assign(rows, len(MEASURES), best).withColumnRenamed("id", "specimen_id")
+
+
+def mixture_selection(spark: SparkSession, base: str, ks=range(1, 11), folds: int = 10, starts: int = 3) -> DataFrame:
+    """BIC, AIC and ten-fold held-out negative log-likelihood of mixtures with K = 1..10 components.
+
+    All 330 fits (K values x (all rows + ten folds) x starts) share each EM pass.
+    """
+    from tessera.operators import mixture
+
+    d = len(MEASURES)
+    rows = _mixture_rows(spark, base, folds).cache()
+    n = rows.count()
+    models = [mixture.Mixture(k, held, s) for k in ks for held in range(folds + 1) for s in range(starts)]
+    fitted = mixture.fit(rows, d, models)
+    best = {}
+    for m in fitted:
+        key = (m.k, m.held_out)
+        if key not in best or m.loglik > best[key].loglik:
+            best[key] = m
+    cv_models = [best[(k, f)] for k in ks for f in range(1, folds + 1)]
+    held = mixture.held_out_loglik(rows, d, cv_models)
+    cv = {}
+    for m, ll in zip(cv_models, held):
+        cv[m.k] = cv.get(m.k, 0.0) - ll
+    out = []
+    for k in ks:
+        ll = best[(k, 0)].loglik
+        p = mixture.free_parameters(k, d)
+        out.append((k, float(-2 * ll + p * math.log(n)), float(-2 * ll + 2 * p), float(cv[k])))
+    top = min(out, key=lambda r: (r[1], r[0]))[0]
+    return spark.createDataFrame([(k, b, a, c, k == top) for k, b, a, c in out],
+                                 "k int, bic double, aic double, cv_neg_ll double, is_best_bic boolean")

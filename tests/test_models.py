@@ -105,3 +105,19 @@ def test_tree_root_split_is_the_exact_best(spark, small):
     for node_id in inner.index:
         kids = nodes[nodes["parent_id"] == node_id]
         assert kids["n"].sum() == nodes.loc[node_id, "n"]
+
+
+def test_mixture_k1_is_the_gaussian_fit_and_posteriors_are_valid(spark, small):
+    from tessera.operators import mixture
+
+    rows = specimens._mixture_rows(spark, small).cache()
+    x = np.array([r["x"] for r in rows.collect()])
+    (m,) = mixture.fit(rows, 4, [mixture.Mixture(1, 0, 0)])
+    cov = np.cov(x.T, bias=True) + 1e-6 * np.eye(4)
+    diff = x - x.mean(0)
+    ll = -0.5 * (np.einsum("ni,ij,nj->n", diff, np.linalg.inv(cov), diff).sum()
+                 + len(x) * (np.linalg.slogdet(cov)[1] + 4 * math.log(2 * math.pi)))
+    assert m.loglik == pytest.approx(ll, rel=1e-9)
+    out = specimens.specimen_gaussian_mixture(spark, small).toPandas()
+    assert ((out["posterior"] > 0) & (out["posterior"] <= 1 + 1e-12)).all()
+    assert len(out) == len(x)
