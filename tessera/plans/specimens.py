@@ -295,3 +295,29 @@ def mixture_selection(spark: SparkSession, base: str, ks=range(1, 11), folds: in
     top = min(out, key=lambda r: (r[1], r[0]))[0]
     return spark.createDataFrame([(k, b, a, c, k == top) for k, b, a, c in out],
                                  "k int, bic double, aic double, cv_neg_ll double, is_best_bic boolean")
+
+
+def _linkage(spark: SparkSession, base: str, t: int | None = None):
+    from tessera.operators import linkage
+    from tessera.operators.neighbours import vector
+
+    pts = complete_specimens(spark, base).select(F.col("specimen_id").alias("id"), vector(MEASURES).alias("v"))
+    n = pts.count()
+    edges = linkage.minimum_spanning_tree(pts)
+    return pts, linkage.merge_table(edges, n, t)
+
+
+def specimen_single_linkage(spark: SparkSession, base: str) -> DataFrame:
+    """Single-linkage merge table of specimens: N - 1 merges in order of distance."""
+    _, (merges, _) = _linkage(spark, base)
+    return merges
+
+
+def specimen_cut_hierarchy(spark: SparkSession, base: str, t: int = 4) -> DataFrame:
+    """Flat clusters after the first N - t single-linkage merges, numbered by their smallest id."""
+    pts, (_, cut) = _linkage(spark, base, t)
+    # Points never merged by then are clusters of their own.
+    member = pts.select("id").join(cut, "id", "left").select("id", F.coalesce("root", "id").alias("root"))
+    roots = member.select("root").distinct()
+    numbered = roots.select("root", F.dense_rank().over(Window.orderBy("root")).alias("cluster"))
+    return member.join(numbered, "root").select(F.col("id").alias("specimen_id"), F.col("cluster").cast("int"))

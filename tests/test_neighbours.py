@@ -130,3 +130,30 @@ def test_wine_similarity_formulas(spark, small):
         assert r["correlation"] == pytest.approx(np.corrcoef(q, y)[0, 1])
         if f00 < 5:
             assert r["jaccard"] == pytest.approx(f11 / (5 - f00))
+
+
+def test_single_linkage_matches_prim_and_kruskal(spark, small):
+    ids, x, _ = _specimen_matrix(small)
+    n = len(ids)
+    d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(2))
+    in_tree = np.zeros(n, bool)
+    in_tree[0] = True
+    best = d[0].copy()
+    mst = []
+    for _ in range(n - 1):
+        j = int(np.argmin(np.where(in_tree, np.inf, best)))
+        mst.append(best[j])
+        in_tree[j] = True
+        best = np.minimum(best, d[j])
+    merges = specimens.specimen_single_linkage(spark, small).orderBy("step").toPandas()
+    assert len(merges) == n - 1
+    assert np.allclose(merges["distance"], np.sort(mst))
+    assert merges["size"].iloc[-1] == n
+    assert (merges["left_id"] < merges["right_id"]).all()
+    cut = specimens.specimen_cut_hierarchy(spark, small, 4).toPandas()
+    assert len(cut) == n and cut["cluster"].nunique() <= 4
+    # Points joined by a chain of steps no longer than the last kept merge share a cluster.
+    h = np.sort(mst)[n - 4 - 1]
+    label = dict(zip(cut["specimen_id"], cut["cluster"]))
+    close = np.argwhere(d <= h)
+    assert all(label[ids[a]] == label[ids[b]] for a, b in close)
