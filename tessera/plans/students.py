@@ -330,3 +330,31 @@ def pca_scores(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     """Scores of each complete current record on the first three directions."""
     rows, comps = _pca(spark, base)
     return rows.select("student_id", *[c.alias(f"pc{i + 1}") for i, c in enumerate(comps.score_columns(FEATURES, k))])
+
+
+def profile_study(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """The whole student profiling study: code tables, profile, correlations, components, report.
+
+    Every section is written as a Parquet table below one fresh run folder
+    (the shared checkpoint folder by default); the result lists each section
+    with its row count and location.
+    """
+    import os
+
+    from tessera.session import scratch_table_path
+
+    run = os.path.join(out_root, "profile-study") if out_root else scratch_table_path(spark, "profile-study")
+    sections = [
+        ("outcome_labels", outcome_labels), ("outcome_class_counts", outcome_class_counts),
+        ("dense_rank_codes", dense_rank_codes), ("course_one_hot", course_one_hot),
+        ("column_profile", column_profile), ("correlation_matrix", correlation_matrix),
+        ("collinear_pairs", collinear_pairs), ("pca_variance", pca_variance), ("pca_loadings", pca_loadings),
+        ("histograms", histograms), ("programme_outcome_rates", programme_outcome_rates),
+        ("admission_box_stats", admission_box_stats),
+    ]
+    written = []
+    for name, job in sections:
+        path = os.path.join(run, name)
+        job(spark, base).write.parquet(path)
+        written.append((name, spark.read.parquet(path).count(), path))
+    return spark.createDataFrame(written, "section string, n_rows long, path string")
