@@ -67,10 +67,19 @@ def outcome_index(label: Column | str) -> Column:
     return expr
 
 
+def _pick_key() -> Column:
+    """Ordering key whose minimum is the current row: dated before undated, latest ``recorded_at``
+    first, then the tie-break columns ascending with NULLs first."""
+    ts = F.col("recorded_at")
+    return F.struct(ts.isNull(), -F.unix_micros(ts), *[F.col(c) for c in TIE_BREAK])
+
+
 def _latest(df: DataFrame) -> DataFrame:
-    order = [F.col("recorded_at").desc_nulls_last()] + [F.col(c).asc_nulls_first() for c in TIE_BREAK]
-    w = Window.partitionBy("student_id").orderBy(*order)
-    return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
+    # An aggregate, not a window: min_by is combined map-side, so a student with a huge number
+    # of rows is reduced in every task before the shuffle instead of landing in one task.
+    cols = df.columns
+    picked = df.groupBy("student_id").agg(F.min_by(F.struct(*cols), _pick_key()).alias("_row"))
+    return picked.select("_row.*")
 
 
 def current_records(enrollments: DataFrame) -> DataFrame:
