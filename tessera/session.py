@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,11 +41,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for cut lineage, as named by ``spark.checkpoint.dir``.
 
-    The cluster names this folder; it must be visible to every executor.
+    The cluster names this folder; it must be visible to every executor. Only
+    a single-machine session (master ``local``) without one gets a fresh
+    folder of its own, since there the machine's disk is shared by all tasks.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; iterative operators need a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; iterative operators need a shared folder")
+        path = tempfile.mkdtemp(prefix="tessera-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 

@@ -71,7 +71,13 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read ``<base>/<name>.parquet``, with the declared schema where one exists."""
+    """Read ``<base>/<name>.parquet``, with the declared schema where one exists.
+
+    The jobs' plans carry dozens of aliased, null-filtered feature columns;
+    Catalyst's constraint propagation grows combinatorially with them and adds
+    no useful filter here, so reading a table switches it off for the session.
+    """
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
     reader = spark.read
     if name in DECLARED:
         reader = reader.schema(DECLARED[name])
