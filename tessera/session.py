@@ -55,10 +55,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint in the shared checkpoint folder (survives lost executors)."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "cut") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    The result depends on no earlier stage, so a lost executor never forces a
+    recomputation of the loop that produced it, and its size statistics come
+    from the written files (a plain checkpoint keeps the statistics of the
+    plan it replaced, which compound over the rounds of a loop).
+    """
+    spark = df.sparkSession
+    path = scratch_table_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_table_path(spark: SparkSession, name: str) -> str:
