@@ -2,7 +2,7 @@
 Program 14(3), 1980.
 
 Written from the published description. Words of one or two letters are
-returned unchanged, as in the author's own reference implementation. Letters
+returned unchanged, as in the author's published C implementation. Letters
 outside a-z count as consonants.
 """
 
