@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import porter
+from tessera.session import cut_lineage
 
 # Maximal runs of Unicode letters, decimal digits and underscores.
 TOKEN_PATTERN = r"[\p{L}\p{Nd}_]+"
@@ -62,18 +63,17 @@ def term_counts(word_rows: DataFrame, id_col: str) -> DataFrame:
 def ordered_index(df: DataFrame, order: list, name: str = "index", partitions: int | None = None) -> DataFrame:
     """Add a 0-based position in the given total order without a single-task window.
 
-    Rows are range-partitioned on the order, each partition is counted, the
-    counts (one per partition) give offsets, and a window per partition
-    numbers the rows inside it.
+    Rows are range-partitioned on the order and written once with their partition number, because a second range partitioning
+    would sample other bounds. Partition counts give the offsets, and a window per partition numbers the rows inside it.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_p", F.spark_partition_id())
+    ranged = cut_lineage(df.repartitionByRange(n, *order).withColumn("_p", F.spark_partition_id()), "ordered")
     counts = ranged.groupBy("_p").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_p", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
     within = Window.partitionBy("_p").orderBy(*order)
-    return (ranged.join(F.broadcast(offsets), "_p")
+    return (ranged.join(offsets, "_p")
             .withColumn(name, F.col("_off") + F.row_number().over(within) - 1)
             .drop("_p", "_off"))
 
