@@ -126,3 +126,8 @@ def predicted_languages(spark: SparkSession, base: str) -> DataFrame:
     docs = spark.read.parquet(table_path(base, "documents"))
     found = identify(docs, train_profiles(docs.where(~held_out(3, 1))), ["doc_id"])
     return found.select("row.doc_id", "lang_pred", "score").withColumn("held_out", held_out(3, 1))
+
+
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """``docs`` without the texts that have no language: null texts and those without a letter."""
+    return identify(docs, train_profiles(docs)).where(F.col("lang_pred") != UNKNOWN).select("row.*")

@@ -1,9 +1,7 @@
 """Document scores under a bigram language model held in a log-frequency Bloom filter.
 
-The words and word pairs of the training texts are counted. The filter holds each with its count on a logarithmic scale: a gram of
-level q is entered as (gram, 1) to (gram, q), and a reader probes (gram, 1), (gram, 2) and so on until a probe fails. The filter has
-a fixed size and is broadcast. Pairs seen once are left out; beyond the filter's capacity, so are the rarest levels, and what is
-missing is smoothed from single words. The probability of a word is a mixture of its share after the word before it, as read from
+The words and word pairs of the training texts are counted, and the filter, which is broadcast, holds each with its count on a
+logarithmic scale. Pairs seen once are left out; what the filter lacks is smoothed from single words. The probability of a word is a mixture of its share after the word before it, as read from
 the filter, and of its exact share of all training words.
 
 The exact counts of the ``TOP`` most frequent words are broadcast too. Documents meet the counts of all other words in a join.
@@ -20,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import bloom
 from tessera.llm.language_id import held_out
-from tessera.llm.words import SPACED, grams, mix, word_blocks
+from tessera.llm.words import SPACED, grams, word_blocks
 from tessera.session import cut_lineage
 from tessera.sources.tables import table_path
 
@@ -38,10 +36,6 @@ def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield first, np.concatenate([[_END], closed]), offsets + np.arange(len(offsets))
 
 
-def _levels(keys: np.ndarray, level: int) -> np.ndarray:
-    return mix(keys + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
-
-
 def count_grams(docs: DataFrame) -> DataFrame:
     """(gram, word, n): how often each hashed word, end tokens included, and each pair of neighbours occurs in ``docs``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,32 +59,13 @@ def count_grams(docs: DataFrame) -> DataFrame:
             .groupBy("gram", "word").agg(F.sum("n").alias("n")))
 
 
-def _rarest_level(rows: DataFrame, each: F.Column, capacity: int) -> int:
-    """The lowest count level from which on all entries fit into ``capacity``."""
-    sizes = {r["level"]: r["size"] for r in rows.groupBy("level").agg(F.sum(each).alias("size")).collect()}
-    kept, level = 0, max(sizes, default=0) + 1
-    while level > 1 and kept + sizes.get(level - 1, 0) <= capacity:
-        level -= 1
-        kept += sizes.get(level, 0)
-    return level
-
-
 def train(docs: DataFrame, top: int = TOP) -> dict[str, object]:
     """The model of ``docs``: the filter, the most frequent words, all word counts as a table, and the totals."""
     level = F.floor(F.log2("n")).cast("int") + 1
     counts = cut_lineage(count_grams(docs).where("word OR n > 1").withColumn("level", level), "grams")
     words = counts.where("word")
-    least = _rarest_level(counts, F.col("level"), bloom.MOST)
-    entries = counts.where(F.col("level") >= least).select("gram", F.explode(F.sequence(F.lit(1), "level")).alias("level"))
-
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            gram, level = (batch[c].to_numpy(zero_copy_only=False) for c in ("gram", "level"))
-            steps = level.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-            yield pa.RecordBatch.from_pydict({"key": mix(gram.view(np.uint64) + steps).view(np.int64)})
-
-    held = bloom.build_filter(entries.mapInArrow(keys, "key long"), "key")
-    frequent = words.where(F.col("level") >= _rarest_level(words, F.lit(1), top)).select("gram", "n").toArrow()
+    held, _ = bloom.build_filter(counts)
+    frequent = words.where(F.col("level") >= bloom.rarest_level(words, F.lit(1), top)).select("gram", "n").toArrow()
     gram, n = (frequent[c].to_numpy() for c in ("gram", "n"))
     order = np.argsort(gram.view(np.uint64))
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("types")).first()
@@ -98,16 +73,6 @@ def train(docs: DataFrame, top: int = TOP) -> dict[str, object]:
             "tokens": total["tokens"], "types": total["types"]}
 
 
-def read_levels(held: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The count level of each gram in the filter, by repeated probes; 0 if it isn't there."""
-    levels, left, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 1
-    while len(left):
-        left = left[bloom.contains(held, _levels(keys[left], level))]
-        levels[left] = level
-        level += 1
-    return levels
-
-
 def score(docs: DataFrame, model: dict[str, object]) -> DataFrame:
     """(doc_id, n_tokens, n_known, base_score, score) per row of ``docs``; scores are base-10 logarithms.
 
@@ -125,9 +90,9 @@ def score(docs: DataFrame, model: dict[str, object]) -> DataFrame:
                 own = tokens[1:]
                 place = np.minimum(np.searchsorted(top, own), max(0, len(top) - 1))
                 known = top[place] == own if len(top) else np.zeros(len(own), bool)
-                pair = read_levels(filter_, grams(tokens, 2))
+                pair = bloom.read_levels(filter_, grams(tokens, 2))
                 # The middle of a level is about 1.5 times its least count. A pair is no more frequent than its first word.
-                before = np.maximum(read_levels(filter_, tokens[:-1]), pair)
+                before = np.maximum(bloom.read_levels(filter_, tokens[:-1]), pair)
                 share = np.where(pair > 0, PAIR_SHARE * 2.0 ** (pair - before), 0.0)
                 base = floor * (1 + 10.0 * (n[place] if len(top) else 0) * known)
                 terms = np.stack([np.ones(len(own)), known, np.where(known, np.log10(base), 0),

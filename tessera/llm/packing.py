@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tessera.sources.tables import table_path
 
+VOCABULARY = "byte_bpe_50k.tiktoken"
 LENGTH = 2048
 LOT = 4_000_000
 KNOWN = 300_000  # encoded words a task remembers before it starts anew
@@ -151,5 +152,5 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = LENGTH) -> Da
 
 def packed_documents(spark: SparkSession, base: str, vocabulary: str | None = None) -> DataFrame:
     """All ``documents`` packed; the vocabulary defaults to the 50k rank file in the folder TOKENIZER_DIR."""
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     return pack_documents(spark.read.parquet(table_path(base, "documents")), vocabulary)
