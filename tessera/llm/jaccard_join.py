@@ -5,9 +5,9 @@ rarest shingles first. Similar sets must then share a shingle in their prefixes,
 set become one node, and nodes with the same size and prefix one group, so a shingle meets each group once.
 
 The join looks for the classes that the links connect, not for every link. First each shingle's groups are compared with one of
-them only, the one that has the fewest rarer shingles; in a set of copies that is the text nearest to their common original. Then
-all pairs that share a shingle and are still in different classes are compared. Large groups of copies thus cost one comparison
-for each copy, and no link between classes is lost.
+them only, the one that has the fewest rarer shingles; in a set of copies that is the text nearest to their common original. The
+documents that share a shingle and are still in different classes are then compared in blocks of bounded size, from which only links
+that join two classes come back. No pairs of documents cross the network there, and no link between classes is lost.
 
 How rare a shingle is comes from a log-frequency Bloom filter. Its errors change the order, the same way for every document, and so
 never the result. Only the lower half of the hashes is counted; shingles of the upper half come last in the order.
@@ -30,6 +30,9 @@ from tessera.sources.tables import table_path
 
 WORDS = 5
 LOT = 1 << 21  # shingles that a task sums up before it sends them on
+ROWS = 1000  # documents whose signatures a task holds at once
+BLOCK = 256
+COLUMNS = 4096  # shingles of a block compared at once
 
 _HALF = np.uint64(1 << 63)
 _SIGNED = ("doc_id long, text_key long, size long, node binary, prefix binary, shingles array<long>, places array<int>, whole binary")
@@ -70,7 +73,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
     held = docs.sparkSession.sparkContext.broadcast(held)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, len(b), ROWS)):
             rows = []
             for whole in shingle_sets(batch["text"]):
                 size = len(whole)
@@ -87,7 +90,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
                 rows.append((size, hashlib.blake2b(whole.tobytes(), digest_size=16).digest(),
                              hashlib.blake2b(prefix.tobytes() + size.to_bytes(8), digest_size=16).digest(),
                              prefix[shared].view(np.int64), shared, whole.tobytes() if len(shared) else None))
-            columns = list(zip(*rows, strict=True)) if rows else [[]] * 6
+            columns = list(zip(*rows, strict=True))
             kinds = (pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["text_key"], *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
@@ -113,6 +116,57 @@ def _verified(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
             .mapInArrow(verify, "a binary, b binary"))
 
 
+def _joining_links(block: pa.Table) -> pa.Table:
+    """Links between the documents on the left of a block and those on the right, as far as they join different classes."""
+    left, roots = block["left"].to_numpy(), block["root"].to_pylist()
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in block["whole"]]
+    sizes = np.array(list(map(len, sets)))
+    rows = np.repeat(np.arange(len(sets)), sizes)
+    _, columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    renumbered = np.cumsum(counts > 1) - 1
+    rows, columns = rows[counts[columns] > 1], renumbered[columns[counts[columns] > 1]]
+    order = np.argsort(columns, kind="stable")
+    rows, columns = rows[order], columns[order]
+    common = np.zeros((left.sum(), (~left).sum()), np.float32)
+    for at in range(0, int(columns.max(initial=-1)) + 1, COLUMNS):
+        begin, end = np.searchsorted(columns, [at, at + COLUMNS])
+        holds = np.zeros((len(sets), COLUMNS), np.float32)
+        holds[rows[begin:end], columns[begin:end] - at] = 1
+        common += holds[left] @ holds[~left].T
+    similar = 9 * common >= 4 * (sizes[left][:, None] + sizes[~left])
+    parent: dict[bytes, bytes] = {}
+
+    def find(root: bytes) -> bytes:
+        while root in parent:
+            root = parent[root]
+        return root
+
+    links = []
+    lefts, rights = np.flatnonzero(left), np.flatnonzero(~left)
+    for i, j in np.argwhere(similar).tolist():
+        a, b = find(roots[lefts[i]]), find(roots[rights[j]])
+        if a != b:
+            parent[a] = b
+            links.append((lefts[i], rights[j]))
+    a, b = (pa.array([x[k] for x in links], pa.int64()) for k in (0, 1))
+    return pa.table({"a": block["node"].take(a), "b": block["node"].take(b)})
+
+
+def _linked_in_blocks(groups: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Links between documents of one group (main, node, root) that are in different classes.
+
+    A group is dealt into blocks of about ``BLOCK`` documents, and each block of documents outside the group's main class meets
+    every block of the group.
+    """
+    blocks = groups.groupBy("main").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    dealt = groups.join(blocks, "main").join(nodes.select("node", "whole"), "node").withColumn(
+        "own", F.pmod(F.xxhash64("node"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    columns = ["main", "node", "root", "whole"]
+    left = dealt.where("root != main").select(*columns, F.lit(True).alias("left"), F.col("own").alias("i"), F.col("other").alias("j"))
+    right = dealt.select(*columns, F.lit(False).alias("left"), F.col("other").alias("i"), F.col("own").alias("j"))
+    return left.unionByName(right).groupBy("main", "i", "j").applyInArrow(_joining_links, "a binary, b binary")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """(node, root): the smallest node that each linked node (a, b) reaches, by alternating large and small stars."""
     def star(edges: DataFrame, large: bool) -> DataFrame:
@@ -170,13 +224,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = cut_lineage(_classes(nodes.select("node", "prefix"), links), "classes")
     spread = entries.join(heads, "head").join(classes.select("prefix", "node", "root"), "prefix").select(
         "shingle", "size", "place", "node", "root")
-    mixed = spread.groupBy("shingle").agg(F.min(F.struct("place", "size", "node", "root"))["root"].alias("main"),
+    mixed = spread.groupBy("shingle").agg(F.min(F.struct("place", "size", "root"))["root"].alias("main"), F.min("size").alias("least"),
                                           F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    spread = cut_lineage(spread.join(mixed.select("shingle", "main"), "shingle"), "spread")
-    apart = (spread.where("root != main").alias("x").join(spread.alias("y"), "shingle")
-             .where((F.col("x.root") != F.col("y.root")) & near("x", "y"))
-             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
-    rest = _verified(apart.join(pairs, ["a", "b"], "left_anti"), nodes)
+    # Only documents whose shingles leave room for a link with the smallest partner at hand.
+    able = 9 * (F.col("size") - F.col("place")) >= 4 * (F.col("size") + F.greatest("least", 0.8 * F.col("size")))
+    rest = _linked_in_blocks(cut_lineage(spread.join(mixed.select("shingle", "main", "least"), "shingle").where(able)
+                                         .select("main", "node", "root").distinct(), "rest"), nodes)
     classes = cut_lineage(_classes(signed.where("node IS NOT NULL").select("node").distinct(), links.unionByName(rest)), "classes")
 
     ids = signed.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(classes, "node")
