@@ -23,7 +23,7 @@ from tessera.sources.tables import table_path
 VOCABULARY = "byte_bpe_50k.tiktoken"
 LENGTH = 2048
 LOT = 4_000_000
-KNOWN = 300_000  # encoded words a task remembers before it starts anew
+KNOWN = 1_000_000  # encoded words a task remembers before it starts anew
 
 # The split pattern that belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tessera.sources.tables import table_path
 
 MARK = "▁"  # stands for the white space before a pre-token in the vocabulary
-KNOWN = 300_000  # pre-token counts a task remembers before it starts anew
+KNOWN = 1_000_000  # pre-token counts a task remembers before it starts anew
 CHARACTERS = 1_000_000  # of text taken together
 
 
