@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +22,6 @@ from tessera.sources.tables import table_path
 VOCABULARY = "byte_bpe_50k.tiktoken"
 LENGTH = 2048
 LOT = 4_000_000
-KNOWN = 1_000_000  # encoded words a task remembers before it starts anew
 
 # The split pattern that belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,14 +29,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 PACKED = "ids binary, cumulative_lengths array<int>, position_resets array<int>, doc_ids array<long>, doc_offsets array<long>"
 
 
-class Encoder(dict):
-    """Token ids of texts as little-endian bytes; a word with the white space before it is encoded once.
-
-    The pattern never joins white space to the characters before it, so the words can be encoded apart. The white space here
-    is that of the pattern, which lacks four control characters that Python counts.
-    """
-
-    WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
+class Encoder:
+    """Token ids of texts, from the lines of a rank file."""
 
     def __init__(self, ranks: bytes):
         import tiktoken
@@ -49,16 +41,9 @@ class Encoder(dict):
         self.end = self.bpe.max_token_value + 1
         self.dtype = np.dtype("<u2" if self.end < 1 << 16 else "<u4")
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) > KNOWN:
-            self.clear()
-        self[word] = ids = np.array(self.bpe.encode_ordinary(word), self.dtype).tobytes()
-        return ids
-
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text``, then the end token."""
-        return np.frombuffer(b"".join(map(self.__getitem__, self.WORD.findall(text))) + self.dtype.type(self.end).tobytes(),
-                             self.dtype)
+        return np.array([*self.bpe.encode_ordinary(text), self.end], self.dtype)
 
 
 class Capacities:
