@@ -9,7 +9,6 @@ inside Spark's own operators.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 
 import pandas as pd
@@ -78,11 +77,10 @@ def ordered_index(df: DataFrame, order: list, name: str = "index", partitions: i
             .drop("_p", "_off"))
 
 
-def query_terms(query: str, stop: set[str]) -> Counter:
+def query_terms(query: str, stop_words: DataFrame) -> Counter:
     """Stem counts of a free-text query, tokenised like the documents."""
-    toks = re.findall(r"[^\W]+", query.lower())
-    toks = [t for t in toks if not any(ch.isdigit() for ch in t) and t not in stop]
-    return Counter(porter.stem(t) for t in toks)
+    row = stop_words.sparkSession.createDataFrame([(0, query)], "id int, text string")
+    return Counter(porter.stem(r["word"]) for r in words(row, "id", "text", stop_words).collect())
 
 
 def cosine_search(counts: DataFrame, docs: DataFrame, id_col: str, query: Counter) -> DataFrame:

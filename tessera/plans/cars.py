@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import clean
 from tessera.plans.common import load
+from tessera.session import cut_lineage
 
 INT_FIELDS = ("cylinders", "model_year", "origin")
 NUMERIC_FIELDS = ("mpg", "cylinders", "displacement", "horsepower", "weight", "acceleration", "model_year", "origin")
@@ -34,8 +35,8 @@ def parse_listings(raw: DataFrame) -> DataFrame:
 
 
 def clean_car_listings(spark: SparkSession, base: str) -> DataFrame:
-    """Typed car listings: one row per data line, missing markers as NULL."""
-    return parse_listings(load(spark, base, "car_listings_raw"))
+    """Typed car listings, one row per data line, missing markers as NULL; written as a table and read back."""
+    return cut_lineage(parse_listings(load(spark, base, "car_listings_raw")), "car-listings")
 
 
 def _num_sql(c: str) -> str:

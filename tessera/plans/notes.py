@@ -58,6 +58,5 @@ def document_search(spark: SparkSession, base: str, query: str = DEFAULT_QUERY)
     """Cosine similarity of each document's stem counts with the query's, ranked."""
     from tessera.operators import text
 
-    stop = {r[0] for r in clean_stop_words(spark, base).collect()}
     docs = load(spark, base, "note_documents")
-    return text.cosine_search(document_term_counts(spark, base), docs, "doc_id", text.query_terms(query, stop))
+    return text.cosine_search(document_term_counts(spark, base), docs, "doc_id", text.query_terms(query, clean_stop_words(spark, base)))

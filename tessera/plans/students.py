@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera.operators import encode, profile
 from tessera.operators.quantiles import long_values
 from tessera.plans.common import CURRENT_RECORDS_SQL, current_students, load
+from tessera.session import cut_lineage
 from tessera.sources.enrollments import CODE_COLUMNS, FEATURES, OUTCOME_LABELS, latest_valid_records
 
 
@@ -80,8 +81,8 @@ def zscore_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, base: str) -> DataFrame:
-    """Mean, exact median, population deviation, min and max of each student feature."""
-    return profile.column_profile(current_students(spark, base), FEATURES)
+    """Mean, exact median, population deviation, min and max of each student feature; written as a table and read back."""
+    return cut_lineage(profile.column_profile(current_students(spark, base), FEATURES), "student-column-profile")
 
 
 _PROFILE_ROWS = " UNION ALL ".join(
