@@ -35,7 +35,7 @@ def global_rank(df: DataFrame, id_col: str, seed: int, strata: Sequence[str] = (
     offsets = counts.select(*strata, "_b", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
     within = Window.partitionBy(*strata, "_b").orderBy("_h", id_col)
     keys = strata + ["_b"]
-    joined = tagged.join(F.broadcast(offsets), keys)
+    joined = tagged.join(offsets, keys)
     return joined.withColumn("_rank", F.col("_off") + F.row_number().over(within) - 1).drop("_h", "_b", "_off")
 
 
@@ -55,8 +55,8 @@ def stratified_holdout(df: DataFrame, id_col: str, label: str, test_size: float
     """``part`` is 'test' for the first round(test_size * class count) rows of each class in hash order."""
     ranked = global_rank(df, id_col, seed, [label])
     # Class sizes are a few numbers; counting them with an aggregate (not a window over
-    # the label, which would gather a class in one task) and broadcasting them is safe.
+    # the label) keeps a class from being gathered in one task.
     sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = ranked.join(F.broadcast(sizes), label)
+    ranked = ranked.join(sizes, label)
     cut = F.round(F.col("_n") * F.lit(test_size))
     return ranked.withColumn("part", F.when(F.col("_rank") < cut, "test").otherwise("train")).drop("_rank", "_n")
