@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.sources.enrollments import (
     FEATURES,
     TIE_BREAK,
-    current_with_outcome,
+    current_records,
 )
 from tessera.sources.tables import read_table
 
@@ -16,9 +18,14 @@ def load(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 
 
-def current_students(spark: SparkSession, base: str) -> DataFrame:
-    """Current record per student with canonical ``label`` and ``label_index``."""
-    return current_with_outcome(load(spark, base, "enrollments"))
+def current_students(spark: SparkSession, base: str, columns: Sequence[str], students: DataFrame | None = None) -> DataFrame:
+    """``student_id`` and ``columns`` of each student's current record.
+
+    A study that has them at hand passes its own table as ``students``.
+    """
+    if students is not None:
+        return students.select("student_id", *columns)
+    return current_records(load(spark, base, "enrollments"), columns)
 
 
 # DuckDB twin of the current-record step, used by the SQL statements of the plans.

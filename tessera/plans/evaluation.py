@@ -15,7 +15,7 @@ from tessera.plans.common import CURRENT_RECORDS_SQL, current_students
 
 def _graded(spark: SparkSession, base: str) -> DataFrame:
     """Rows with prior grade y and admission grade A; B is the mean of y over them."""
-    rows = current_students(spark, base).where(
+    rows = current_students(spark, base, ["previous_qualification_grade", "admission_grade"]).where(
         F.col("previous_qualification_grade").isNotNull() & F.col("admission_grade").isNotNull())
     y_mean = rows.agg(F.avg("previous_qualification_grade")).first()[0]
     return rows.select("student_id", F.col("previous_qualification_grade").alias("y"),
@@ -43,7 +43,7 @@ def grade_correlated_ttest(spark: SparkSession, base: str, folds: int = 10) -> D
 
 
 def _dropout_rules(spark: SparkSession, base: str) -> DataFrame:
-    cur = current_students(spark, base).where(F.col("label").isNotNull())
+    cur = current_students(spark, base, ["label", "cu1_approved", "cu2_approved"]).where(F.col("label").isNotNull())
     truth = F.col("label") == "Dropout"
     return cur.select(truth.alias("truth"),
                       F.when(F.col("cu2_approved").isNotNull(), F.col("cu2_approved") == 0).alias("rule_a"),
@@ -63,7 +63,7 @@ def rule_mcnemar(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _graduate_scores(spark: SparkSession, base: str) -> DataFrame:
-    return current_students(spark, base).where(
+    return current_students(spark, base, ["label", "admission_grade"]).where(
         F.col("label").isNotNull() & F.col("admission_grade").isNotNull()).select(
         "admission_grade", (F.col("label") == "Graduate").alias("positive"))
 

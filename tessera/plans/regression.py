@@ -23,8 +23,7 @@ INNER_SEED = 4242
 
 def grade_rows(spark: SparkSession, base: str) -> DataFrame:
     """Current students with the target and all 35 predictors present."""
-    cur = current_students(spark, base)
-    return cur.select("student_id", *COLUMNS).na.drop(subset=COLUMNS)
+    return current_students(spark, base, COLUMNS).na.drop(subset=COLUMNS)
 
 
 def fold_grams(rows: DataFrame, k: int = 10, seed: int = SEED) -> tuple[dict[int, np.ndarray], np.ndarray]:

@@ -18,9 +18,9 @@ from tessera.session import cut_lineage
 from tessera.sources.enrollments import CODE_COLUMNS, FEATURES, OUTCOME_LABELS, latest_valid_records
 
 
-def outcome_labels(spark: SparkSession, base: str) -> DataFrame:
+def outcome_labels(spark: SparkSession, base: str, students: DataFrame | None = None) -> DataFrame:
     """Outcome code table: canonical label, fixed index, current students with it."""
-    cur = current_students(spark, base)
+    cur = current_students(spark, base, ["label", "label_index"], students)
     return (cur.where(F.col("label").isNotNull())
             .groupBy("label", "label_index").agg(F.count(F.lit(1)).alias("n_students"))
             .select("label", F.col("label_index").cast("int"), "n_students"))
@@ -31,9 +31,9 @@ SELECT label, CAST(label_index AS INTEGER) AS label_index, count(*) AS n_student
 FROM current_records WHERE label IS NOT NULL GROUP BY label, label_index"""
 
 
-def outcome_class_counts(spark: SparkSession, base: str) -> DataFrame:
+def outcome_class_counts(spark: SparkSession, base: str, students: DataFrame | None = None) -> DataFrame:
     """Students per outcome class, their share, and the modal class."""
-    return profile.class_counts(current_students(spark, base), "label", "label_index")
+    return profile.class_counts(current_students(spark, base, ["label", "label_index"], students), "label", "label_index")
 
 
 OUTCOME_CLASS_COUNTS_SQL = f"""WITH {CURRENT_RECORDS_SQL},
@@ -43,9 +43,9 @@ SELECT label, n, n / sum(n) OVER () AS share,
 FROM c"""
 
 
-def dense_rank_codes(spark: SparkSession, base: str) -> DataFrame:
+def dense_rank_codes(spark: SparkSession, base: str, students: DataFrame | None = None) -> DataFrame:
     """Dense-rank code of every distinct value of the categorical student columns."""
-    return encode.dense_rank_codes(current_students(spark, base), CODE_COLUMNS)
+    return encode.dense_rank_codes(current_students(spark, base, CODE_COLUMNS, students), CODE_COLUMNS)
 
 
 _UNPIVOT_CODES = " UNION ALL ".join(
@@ -58,9 +58,9 @@ SELECT column_name, CAST(value AS INTEGER) AS value,
 FROM c"""
 
 
-def course_one_hot(spark: SparkSession, base: str) -> DataFrame:
+def course_one_hot(spark: SparkSession, base: str, students: DataFrame | None = None) -> DataFrame:
     """Programme indicators per current student, levels ascending, none dropped."""
-    cur = current_students(spark, base).select("student_id", "course")
+    cur = current_students(spark, base, ["course"], students)
     levels = encode.distinct_levels(cur, "course")
     return cur.select("student_id", encode.one_hot("course", levels).alias("indicators"),
                       F.array(*[F.lit(v).cast("int") for v in levels]).alias("levels"))
@@ -76,13 +76,14 @@ FROM current_records, lv"""
 
 def zscore_features(spark: SparkSession, base: str) -> DataFrame:
     """The 36 student features standardised by mean and population deviation."""
-    cur = current_students(spark, base)
+    cur = current_students(spark, base, FEATURES)
     return cur.select("student_id", F.array(*encode.zscore(cur, FEATURES)).alias("z"))
 
 
-def column_profile(spark: SparkSession, base: str) -> DataFrame:
+def column_profile(spark: SparkSession, base: str, students: DataFrame | None = None) -> DataFrame:
     """Mean, exact median, population deviation, min and max of each student feature; written as a table and read back."""
-    return cut_lineage(profile.column_profile(current_students(spark, base), FEATURES), "student-column-profile")
+    students = current_students(spark, base, FEATURES, students)
+    return cut_lineage(profile.column_profile(students, FEATURES), "student-column-profile")
 
 
 _PROFILE_ROWS = " UNION ALL ".join(
@@ -92,9 +93,9 @@ _PROFILE_ROWS = " UNION ALL ".join(
 COLUMN_PROFILE_SQL = f"WITH {CURRENT_RECORDS_SQL} {_PROFILE_ROWS}"
 
 
-def correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
+def correlation_matrix(spark: SparkSession, base: str, students: DataFrame | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair of student features (pairwise non-null)."""
-    return profile.correlation_table(current_students(spark, base), FEATURES)
+    return profile.correlation_table(current_students(spark, base, FEATURES, students), FEATURES)
 
 
 def _corr_pair_sql(a: str, b: str) -> str:
@@ -110,14 +111,15 @@ CORRELATION_MATRIX_SQL = f"WITH {CURRENT_RECORDS_SQL} " + " UNION ALL ".join(
     _corr_pair_sql(a, b) for a in FEATURES for b in FEATURES)
 
 
-def collinear_pairs(spark: SparkSession, base: str, threshold: float = 0.7) -> DataFrame:
+def collinear_pairs(spark: SparkSession, base: str, students: DataFrame | None = None,
+                    threshold: float = 0.7) -> DataFrame:
     """Pairs of student features with |r| above the threshold, each pair once."""
-    return profile.collinear_pairs(correlation_matrix(spark, base), FEATURES, threshold)
+    return profile.collinear_pairs(correlation_matrix(spark, base, students), FEATURES, threshold)
 
 
-def histograms(spark: SparkSession, base: str, bins: int = 30) -> DataFrame:
+def histograms(spark: SparkSession, base: str, students: DataFrame | None = None, bins: int = 30) -> DataFrame:
     """Thirty equal-width bin counts for every student feature, empty bins included."""
-    return profile.equal_width_histogram(current_students(spark, base), FEATURES, bins)
+    return profile.equal_width_histogram(current_students(spark, base, FEATURES, students), FEATURES, bins)
 
 
 _HIST_LONG = " UNION ALL ".join(
@@ -133,9 +135,9 @@ SELECT g.feature, g.bin, lo + (g.bin - 1) * w AS bin_low, lo + g.bin * w AS bin_
 FROM g LEFT JOIN c ON g.feature = c.feature AND g.bin = c.bin"""
 
 
-def programme_outcome_rates(spark: SparkSession, base: str) -> DataFrame:
+def programme_outcome_rates(spark: SparkSession, base: str, students: DataFrame | None = None) -> DataFrame:
     """Outcome shares and mean admission grade per programme, unmatched codes in a NULL row."""
-    cur = current_students(spark, base)
+    cur = current_students(spark, base, ["course", "label", "admission_grade"], students)
     per_course = cur.groupBy("course").agg(
         F.count(F.lit(1)).alias("n_students"),
         F.count("label").alias("n_with_outcome"),
@@ -176,9 +178,9 @@ SELECT course_code, title, faculty,
 FROM s GROUP BY course_code, title, faculty"""
 
 
-def admission_box_stats(spark: SparkSession, base: str) -> DataFrame:
+def admission_box_stats(spark: SparkSession, base: str, students: DataFrame | None = None) -> DataFrame:
     """Box-plot figures of admission grade per outcome class."""
-    cur = current_students(spark, base).where(F.col("label").isNotNull())
+    cur = current_students(spark, base, ["label", "admission_grade"], students).where(F.col("label").isNotNull())
     return profile.box_stats(cur, "admission_grade", "label")
 
 
@@ -198,7 +200,7 @@ def outcome_rule_confusion(spark: SparkSession, base: str) -> DataFrame:
     """Confusion table of a fixed second-semester progress rule against the outcome."""
     from tessera.operators.metrics import confusion_matrix
 
-    cur = (current_students(spark, base)
+    cur = (current_students(spark, base, ["label", "cu2_approved", "cu2_enrolled"])
            .where(F.col("label").isNotNull() & F.col("cu2_approved").isNotNull() & F.col("cu2_enrolled").isNotNull()))
     rule = (F.when(F.col("cu2_approved") == 0, "Dropout")
             .when((F.col("cu2_enrolled") > 0) & (F.col("cu2_approved") == F.col("cu2_enrolled")), "Graduate")
@@ -221,7 +223,7 @@ FROM l a CROSS JOIN l p CROSS JOIN acc LEFT JOIN c ON c.actual = a.x AND c.predi
 
 def grade_error_by_year(spark: SparkSession, base: str) -> DataFrame:
     """MSE, RMSE and R-squared of admission grade as a predictor of prior grade, per year."""
-    rows = current_students(spark, base).where(
+    rows = current_students(spark, base, ["previous_qualification_grade", "admission_grade", "academic_year"]).where(
         F.col("previous_qualification_grade").isNotNull() & F.col("admission_grade").isNotNull())
     y, a = F.col("previous_qualification_grade"), F.col("admission_grade")
     yearly = rows.groupBy("academic_year").agg(
@@ -246,7 +248,7 @@ SELECT NULL, sum(n), avg(mse), sqrt(avg(mse)), 1 - sum(mse) / sum(msd) FROM yr""
 
 def quantiles_approx(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate deciles of every student feature in one pass (rank error below n / accuracy)."""
-    cur = current_students(spark, base)
+    cur = current_students(spark, base, FEATURES)
     probs = [round(0.1 * i, 1) for i in range(1, 10)]
     long = long_values(cur, FEATURES)
     return (long.groupBy("column_name")
@@ -300,30 +302,30 @@ def stratified_kfold_assign(spark: SparkSession, base: str, k: int = 10, seed: i
     from tessera.operators.split import assign_folds
     from tessera.session import scratch_table_path
 
-    cur = current_students(spark, base).select("student_id", F.coalesce("label", F.lit("")).alias("_class"))
+    cur = current_students(spark, base, ["label"]).select("student_id", F.coalesce("label", F.lit("")).alias("_class"))
     folds = assign_folds(cur, "student_id", k, seed, strata=["_class"], base=1).select("student_id", "fold")
     path = scratch_table_path(spark, "student-folds")
     folds.write.parquet(path)
     return spark.read.parquet(path)
 
 
-def _pca(spark: SparkSession, base: str):
+def _pca(spark: SparkSession, base: str, students: DataFrame | None = None):
     from tessera.operators import moments, pca
 
-    rows = current_students(spark, base).select("student_id", *FEATURES).na.drop(subset=FEATURES)
+    rows = current_students(spark, base, FEATURES, students).na.drop(subset=FEATURES)
     grams, shift = moments.complete_gram(rows, FEATURES)
     return rows, pca.from_gram(grams[0], shift, standardise=True)
 
 
-def pca_variance(spark: SparkSession, base: str) -> DataFrame:
+def pca_variance(spark: SparkSession, base: str, students: DataFrame | None = None) -> DataFrame:
     """Eigenvalue, variance share and cumulative share of each principal component."""
-    _, comps = _pca(spark, base)
+    _, comps = _pca(spark, base, students)
     return comps.variance_table(spark)
 
 
-def pca_loadings(spark: SparkSession, base: str) -> DataFrame:
+def pca_loadings(spark: SparkSession, base: str, students: DataFrame | None = None) -> DataFrame:
     """Loadings of every principal direction, signed so the largest entry is positive."""
-    _, comps = _pca(spark, base)
+    _, comps = _pca(spark, base, students)
     return comps.loadings_table(spark, FEATURES)
 
 
@@ -338,7 +340,7 @@ def profile_study(spark: SparkSession, base: str, out_root: str | None = None) -
 
     Every section is written as a Parquet table below one fresh run folder
     (the shared checkpoint folder by default); the result lists each section
-    with its row count and location.
+    with its row count and location. The current records are derived once.
     """
     import os
 
@@ -353,9 +355,10 @@ def profile_study(spark: SparkSession, base: str, out_root: str | None = None) -
         ("histograms", histograms), ("programme_outcome_rates", programme_outcome_rates),
         ("admission_box_stats", admission_box_stats),
     ]
+    students = cut_lineage(current_students(spark, base, ["label", "label_index", *FEATURES]), "current-students")
     written = []
     for name, job in sections:
         path = os.path.join(run, name)
-        job(spark, base).write.parquet(path)
+        job(spark, base, students).write.parquet(path)
         written.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(written, "section string, n_rows long, path string")

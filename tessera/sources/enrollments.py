@@ -2,15 +2,17 @@
 
 Exports are re-sent: a student may appear several times, newer ``recorded_at``
 wins, and about one row in a hundred is an exact repeat. The current record of
-a student is its row with the latest ``recorded_at``. Ordering the window by
-every remaining column as a tie-break makes the choice deterministic, and it
-also means exact repeats collapse on their own, so one shuffle on
-``student_id`` does both the de-duplication and the selection.
+a student is its row with the latest ``recorded_at``. Ordering equal times by
+the other columns makes the choice deterministic, and exact repeats collapse on
+their own, so one shuffle on ``student_id`` does both the de-duplication and the
+selection.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The 36 feature columns of a student record, in table order (marital_status through gdp).
@@ -67,47 +69,31 @@ def outcome_index(label: Column | str) -> Column:
     return expr
 
 
-def _pick_key() -> Column:
-    """Ordering key whose minimum is the current row: dated before undated, latest ``recorded_at``
-    first, then the tie-break columns ascending with NULLs first."""
+def _by_date(columns: Sequence[str]) -> Column:
+    """A row as a struct whose minimum is the current one: dated before undated, latest first, then by its other columns."""
     ts = F.col("recorded_at")
-    return F.struct(ts.isNull(), -F.unix_micros(ts), *[F.col(c) for c in TIE_BREAK])
-
-
-def _latest(df: DataFrame) -> DataFrame:
-    # An aggregate, not a window: min_by is combined map-side, so a student with a huge number
-    # of rows is reduced in every task before the shuffle instead of landing in one task.
-    cols = df.columns
-    picked = df.groupBy("student_id").agg(F.min_by(F.struct(*cols), _pick_key()).alias("_row"))
-    return picked.select("_row.*")
+    return F.struct(ts.isNull().alias("_undated"), (-F.unix_micros(ts)).alias("_age"), *columns)
 
 
-def current_records(enrollments: DataFrame) -> DataFrame:
-    """One row per student: the latest export, whatever its outcome value."""
-    return _latest(enrollments)
+def current_records(enrollments: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``student_id`` and the named columns of each student's latest export, whatever its outcome value.
 
-
-def current_with_outcome(enrollments: DataFrame) -> DataFrame:
-    """Current records with ``label`` (canonical or NULL) and ``label_index`` columns."""
-    cur = current_records(enrollments)
-    return cur.withColumn("label", outcome("target")).withColumn("label_index", outcome_index("label"))
+    ``label`` and ``label_index`` may be named too: the canonical outcome or NULL. Only these columns are read. The minimum is
+    combined before the shuffle, so a student with very many rows is no burden to one task. Different rows with the same latest
+    time are settled by the smallest values in table order, NULL first, of the columns read.
+    """
+    derived = {"label": outcome("target"), "label_index": outcome_index(outcome("target"))}
+    read = [c for c in TIE_BREAK if c in columns or (c == "target" and derived.keys() & set(columns))]
+    latest = enrollments.groupBy("student_id").agg(F.min(_by_date(read)).alias("_row")).select("student_id", "_row.*")
+    return latest.select("student_id", *[derived[c].alias(c) if c in derived else c for c in columns])
 
 
 def latest_valid_records(enrollments: DataFrame) -> DataFrame:
     """One row per student among rows with a valid outcome: the latest valid export.
 
-    ``target`` is rewritten in its canonical spelling and ``versions`` counts the
-    distinct valid rows of the student.
+    ``target`` is rewritten in its canonical spelling and ``versions`` counts the distinct valid rows of the student.
     """
-    valid = enrollments.where(outcome("target").isNotNull())
-    order = [F.col("recorded_at").desc_nulls_last()] + [F.col(c).asc_nulls_first() for c in TIE_BREAK]
-    by_student = Window.partitionBy("student_id")
-    ordered = by_student.orderBy(*order)
-    # dense_rank over every column numbers distinct rows, so its maximum per student
-    # counts the distinct valid versions; exact repeats share a rank.
-    ranked = (valid
-              .withColumn("_pick", F.row_number().over(ordered))
-              .withColumn("_version", F.dense_rank().over(ordered))
-              .withColumn("versions", F.max("_version").over(by_student).cast("int")))
-    return (ranked.where(F.col("_pick") == 1).drop("_pick", "_version")
-            .withColumn("target", outcome("target")))
+    versions = enrollments.where(outcome("target").isNotNull()).distinct()
+    latest = versions.groupBy("student_id").agg(F.min(_by_date([*TIE_BREAK, "recorded_at"])).alias("_row"),
+                                                F.count("*").cast("int").alias("versions"))
+    return latest.select("student_id", "_row.*", "versions").drop("_undated", "_age").withColumn("target", outcome("target"))
