@@ -1,8 +1,9 @@
 """Log-frequency Bloom filters of hashed keys, built by Spark aggregates.
 
 A filter holds keys with their counts on a logarithmic scale: a key of level q, whose count has q binary digits, is entered as
-(key, 1) to (key, q). A reader probes (key, 1), (key, 2) and so on until a probe fails. The filter has a fixed size, so it can be
-broadcast whatever the size of the corpus; keys of the rarest levels that don't fit stay out.
+(key, 1) to (key, q). A reader probes (key, 1), (key, 2) and so on until a probe fails. A filter has a fixed size, so it can be
+broadcast whatever the size of the corpus. Keys of the rarest levels that don't fit stay out of a single filter; shards are as many
+filters as it takes to hold every key.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,13 +43,9 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64)})
 
 
-def build_filter(counts: DataFrame) -> tuple[np.ndarray, int]:
-    """The filter of ``counts`` (gram long, level int), and the rarest level that it holds.
-
-    Every aggregate row has 32,768 bits, so the filter reaches the driver in rows of 4 KB.
-    """
-    least = rarest_level(counts, F.col("level"), MOST)
-    entries = counts.where(F.col("level") >= least).select("gram", F.explode(F.sequence(F.lit(1), "level")).alias("level"))
+def _filled(counts: DataFrame) -> np.ndarray:
+    """One filter of all ``counts``. Every aggregate row has 32,768 bits, so it reaches the driver in rows of 4 KB."""
+    entries = counts.select("gram", F.explode(F.sequence(F.lit(1), "level")).alias("level"))
     places = [F.pmod(F.shiftrightunsigned("key", 32 * k), F.lit(BITS)) for k in range(PROBES)]
     rows = (entries.mapInArrow(_keys, "key long").select(F.explode(F.array(*places)).alias("place"))
             .groupBy(F.shiftright("place", 15).alias("bucket")).agg(F.bitmap_construct_agg(F.col("place") % 32768).alias("bits")))
@@ -55,7 +53,24 @@ def build_filter(counts: DataFrame) -> tuple[np.ndarray, int]:
     for row in rows.toLocalIterator():
         at = row["bucket"] * 4096
         held[at:at + 4096] = np.frombuffer(row["bits"], np.uint8)
-    return held, least
+    return held
+
+
+def build_filter(counts: DataFrame) -> tuple[np.ndarray, int]:
+    """The filter of ``counts`` (gram long, level int), and the rarest level that it holds."""
+    least = rarest_level(counts, F.col("level"), MOST)
+    return _filled(counts.where(F.col("level") >= least)), least
+
+
+def build_shards(counts: DataFrame) -> list[Broadcast]:
+    """Filters of about ``MOST`` entries that together hold all ``counts`` (gram long, level int), dealt out by gram.
+
+    They are built and broadcast one after the other, so the driver holds one at a time.
+    """
+    entries = counts.agg(F.sum("level")).first()[0] or 0
+    shards = max(1, -(-entries // MOST))
+    return [counts.sparkSession.sparkContext.broadcast(_filled(counts.where(F.pmod("gram", F.lit(shards)) == k)))
+            for k in range(shards)]
 
 
 def _contains(held: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -74,3 +89,20 @@ def read_levels(held: np.ndarray, grams: np.ndarray) -> np.ndarray:
         levels[left] = level
         level += 1
     return levels
+
+
+def _bits(shard: Broadcast) -> np.ndarray:
+    """The filter of a shard, read anew from the worker's disk, as a broadcast value once asked for stays in memory."""
+    path = getattr(shard, "_path", None)  # an encrypted broadcast has none and is in memory from the start
+    return shard.load_from_path(path) if path else shard.value
+
+
+def read_shards(shards: list[Broadcast], grams: np.ndarray) -> np.ndarray:
+    """``read_levels`` over shards, of which a worker holds one at a time; best called for many grams at once."""
+    if len(shards) == 1:
+        return read_levels(shards[0].value, grams)
+    levels, owner = np.zeros(len(grams), np.int64), grams.view(np.int64) % len(shards)
+    for k, shard in enumerate(shards):
+        own = np.flatnonzero(owner == k)
+        levels[own] = read_levels(_bits(shard), grams[own])
+    return levels

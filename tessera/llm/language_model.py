@@ -1,8 +1,9 @@
-"""Document scores under a bigram language model held in a log-frequency Bloom filter.
+"""Document scores under a bigram language model held in log-frequency Bloom filters.
 
-The words and word pairs of the training texts are counted, and the filter, which is broadcast, holds each with its count on a
-logarithmic scale. Pairs seen once are left out; what the filter lacks is smoothed from single words. The probability of a word is a mixture of its share after the word before it, as read from
-the filter, and of its exact share of all training words.
+The words and word pairs of the training texts are counted, and the filters, which are broadcast, hold each with its count on a
+logarithmic scale. Their number grows with the training texts, so every pair is held, those seen once included. A task probes them one
+after the other for many texts at once. The probability of a word is a mixture of its share after the word before it, as read from
+the filters, and of its exact share of all training words.
 
 The exact counts of the ``TOP`` most frequent words are broadcast too. Documents meet the counts of all other words in a join.
 """
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from tessera.sources.tables import table_path
 
 TOP = 1 << 20
 PAIR_SHARE = 0.2  # weight of the pair's share in the mixture
-LOT = 1 << 21  # grams that a task sums up before it sends them on
+LOT = 1 << 21  # grams that a task sums up before it sends them on, or looks up at once
 
 _END = np.uint64(0x27D4EB2F165667C5)  # closes every text, and stands before its first word
 
@@ -36,6 +38,27 @@ def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield first, np.concatenate([[_END], closed]), offsets + np.arange(len(offsets))
 
 
+def _leveled(shards: list[Broadcast], column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Tokens and offsets of each block of texts, with the level of each pair and of its first word."""
+    waiting: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def lot() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        levels = bloom.read_shards(shards, np.concatenate([part for t, _ in waiting for part in (grams(t, 2), t[:-1])]))
+        at = 0
+        for tokens, offsets in waiting:
+            n = len(tokens) - 1
+            yield tokens, offsets, levels[at:at + n], levels[at + n:at + 2 * n]
+            at += 2 * n
+        waiting.clear()
+
+    for _, tokens, offsets in _tokens(column):
+        waiting.append((tokens, offsets))
+        if len(shards) == 1 or 2 * sum(len(t) for t, _ in waiting) > LOT:
+            yield from lot()
+    if waiting:
+        yield from lot()
+
+
 def count_grams(docs: DataFrame) -> DataFrame:
     """(gram, word, n): how often each hashed word, end tokens included, and each pair of neighbours occurs in ``docs``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,16 +83,15 @@ def count_grams(docs: DataFrame) -> DataFrame:
 
 
 def train(docs: DataFrame, top: int = TOP) -> dict[str, object]:
-    """The model of ``docs``: the filter, the most frequent words, all word counts as a table, and the totals."""
+    """The model of ``docs``: the filters, the most frequent words, all word counts as a table, and the totals."""
     level = F.floor(F.log2("n")).cast("int") + 1
-    counts = cut_lineage(count_grams(docs).where("word OR n > 1").withColumn("level", level), "grams")
+    counts = cut_lineage(count_grams(docs).withColumn("level", level), "grams")
     words = counts.where("word")
-    held, _ = bloom.build_filter(counts)
     frequent = words.where(F.col("level") >= bloom.rarest_level(words, F.lit(1), top)).select("gram", "n").toArrow()
     gram, n = (frequent[c].to_numpy() for c in ("gram", "n"))
     order = np.argsort(gram.view(np.uint64))
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("types")).first()
-    return {"filter": held, "gram": gram.view(np.uint64)[order], "n": n[order], "words": words.select("gram", "n"),
+    return {"filters": bloom.build_shards(counts), "gram": gram.view(np.uint64)[order], "n": n[order], "words": words.select("gram", "n"),
             "tokens": total["tokens"], "types": total["types"]}
 
 
@@ -79,20 +101,20 @@ def score(docs: DataFrame, model: dict[str, object]) -> DataFrame:
     ``base_score`` uses single words with 0.1 added to each count, ``score`` the mixture. Null and empty texts are one end token.
     Rows that repeat a doc_id are scored each. Without training texts every word is unknown and equally likely.
     """
-    held = docs.sparkSession.sparkContext.broadcast((model["filter"], model["gram"], model["n"]))
+    held = docs.sparkSession.sparkContext.broadcast((model["gram"], model["n"]))
+    shards = model["filters"]
     floor = 0.1 / (model["tokens"] + 0.1 * (model["types"] + 1))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filter_, top, n = held.value
+        top, n = held.value
         for batch in batches:
             sums, rare_word, rare_pair, rare_at = [np.zeros((0, 4))], [], [], [np.zeros(1, np.int64)]
-            for _, tokens, offsets in _tokens(batch["text"]):
+            for tokens, offsets, pair, first in _leveled(shards, batch["text"]):
                 own = tokens[1:]
                 place = np.minimum(np.searchsorted(top, own), max(0, len(top) - 1))
                 known = top[place] == own if len(top) else np.zeros(len(own), bool)
-                pair = bloom.read_levels(filter_, grams(tokens, 2))
                 # The middle of a level is about 1.5 times its least count. A pair is no more frequent than its first word.
-                before = np.maximum(bloom.read_levels(filter_, tokens[:-1]), pair)
+                before = np.maximum(first, pair)
                 share = np.where(pair > 0, PAIR_SHARE * 2.0 ** (pair - before), 0.0)
                 base = floor * (1 + 10.0 * (n[place] if len(top) else 0) * known)
                 terms = np.stack([np.ones(len(own)), known, np.where(known, np.log10(base), 0),

@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 from oracle import assert_same
 
-from tessera.llm import (decontaminate, exact_dedup, jaccard_join, language_id, language_model, mixing, packing, quality, token_counts,
-                         warc)
+from tessera.llm import (bloom, decontaminate, exact_dedup, jaccard_join, language_id, language_model, mixing, packing, quality,
+                         token_counts, warc)
 
 DOCS = "doc_id long, text string, lang string, source string, row string, size int"  # the last two clash with working columns
 LONG = "lorem ipsum " * 60_000 + "x" * 400_000
@@ -148,6 +148,24 @@ def test_language_model(spark, corpus, empty):
     assert all(np.isfinite(r.score) for r in language_model.score(corpus, language_model.train(empty)).collect())
 
 
+def test_language_model_holds_every_pair(spark, corpus, monkeypatch):
+    """Scores follow from the counts of all words and pairs, however many filters these take."""
+    tokens = [[b"", *(r.text or "").encode().lower().split(), b""] for r in corpus.collect()]
+    words, pairs = Counter(w for t in tokens for w in t[1:]), Counter(p for t in tokens for p in zip(t, t[1:], strict=False))
+    total = sum(words.values()) + 0.1 * (len(words) + 1)
+
+    def chance(a, b):
+        pair = pairs[a, b].bit_length()
+        return 0.2 * 2.0 ** (pair - max(pair, words[a].bit_length())) + 0.8 * (words[b] + 0.1) / total
+
+    expected = sorted(sum(np.log10(chance(a, b)) for a, b in zip(t, t[1:], strict=False)) for t in tokens)
+    for most in (bloom.MOST, 1000):
+        monkeypatch.setattr(bloom, "MOST", most)
+        model = language_model.train(corpus, top=8)
+        assert (len(model["filters"]) > 1) == (most == 1000)
+        assert sorted(r.score for r in language_model.score(corpus, model).collect()) == pytest.approx(expected, rel=1e-6)
+
+
 def test_token_counts(corpus, empty):
     def brute(word, scores):
         best = [(0.0, 0)]
