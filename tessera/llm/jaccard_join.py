@@ -194,10 +194,10 @@ def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, n_shingles, component_id) per row of ``docs``.
+    """(doc_id, text_key, n_shingles, component_id, root) per row of ``docs``.
 
     ``component_id`` is the smallest doc_id that links reach from a document, its own included; ``text_key`` is the 64-bit hash of
-    its text. Null texts and those without words have no shingles and link with nothing. Rows that repeat a text are in one class.
+    its text. ``root`` tells the classes apart even where doc_ids are null or repeat; it is null for texts without words. Null texts and those without words have no shingles and link with nothing. Rows that repeat a text are in one class.
     """
     signed = cut_lineage(_signatures(docs), "signatures")
     nodes = cut_lineage(signed.where("size(shingles) > 0").groupBy("node").agg(
@@ -235,22 +235,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ids = signed.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(classes, "node")
     smallest = ids.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return signed.join(classes, "node", "left").join(smallest, "root", "left").select(
-        "doc_id", "text_key", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "text_key", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "root")
 
 
 def near_duplicate_classes(spark: SparkSession, base: str) -> DataFrame:
     """Classes of near-duplicate texts among all ``documents``."""
-    return near_duplicates(spark.read.parquet(table_path(base, "documents"))).drop("text_key")
+    return near_duplicates(spark.read.parquet(table_path(base, "documents"))).drop("text_key", "root")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each class of near-duplicates, the one with the smallest doc_id.
+    """``docs`` with one document of each class of near-duplicates, the one with the smallest doc_id; null counts as the largest.
 
     Texts without words link with nothing and stay. Of rows that repeat both doc_id and text one stays.
     """
-    kept = (cut_lineage(near_duplicates(docs), "classes").groupBy("component_id", F.col("n_shingles") == 0)
-            .agg(F.min(F.struct("doc_id", "text_key")).alias("kept")).select(F.struct("kept.doc_id", "kept.text_key").alias("kept")))
-    rows = docs.select(F.struct("*").alias("row"), F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(
-        F.coalesce("text", F.lit(""))).alias("text_key")).alias("kept"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
+    kept = (cut_lineage(near_duplicates(docs), "classes").where("root IS NOT NULL").groupBy("root").agg(first)
+            .select(F.struct("first.doc_id", "first.text_key").alias("kept"), F.lit(True).alias("chosen")))
+    words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    # Rows with neither words nor a doc_id repeat nothing: each has a key of its own.
+    key = F.when(words | F.col("doc_id").isNotNull(), F.xxhash64("text")).otherwise(F.xxhash64(F.monotonically_increasing_id()))
+    rows = docs.select(F.struct("*").alias("row"), words.alias("words"),
+                       F.struct(F.col("doc_id").cast("long").alias("doc_id"), key.alias("text_key")).alias("kept"))
     number = F.row_number().over(Window.partitionBy("kept").orderBy("kept"))
-    return rows.join(kept, "kept", "left_semi").withColumn("number", number).where("number = 1").select("row.*")
+    return (rows.join(kept, "kept", "left").where("chosen OR NOT words").withColumn("number", number).where("number = 1")
+            .select("row.*"))

@@ -78,6 +78,16 @@ def test_near_duplicates(corpus, empty):
     assert jaccard_join.near_duplicates(empty).count() == 0
 
 
+def test_unrelated_texts_stay_whatever_their_ids(spark):
+    rng = random.Random(5)
+    a, b, c, d, e = (sentence(rng, 50, 10**6) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (None, e), (9, e), (None, None), (None, None), (None, " "),
+            (3, None), (3, ""), (3, "")]
+    kept = jaccard_join.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, a), (None, b), (7, c), (7, d), (9, e), (None, None), (None, None),
+                                                 (None, " "), (3, None), (3, "")])
+
+
 def test_near_duplicates_in_large_groups(spark, monkeypatch):
     """Copies of a text that isn't there itself link only by way of one another."""
     monkeypatch.setattr(jaccard_join, "BLOCK", 16)
