@@ -130,4 +130,6 @@ def predicted_languages(spark: SparkSession, base: str) -> DataFrame:
 
 def keep_identified(docs: DataFrame) -> DataFrame:
     """``docs`` without the texts that have no language: null texts and those without a letter."""
-    return identify(docs, train_profiles(docs)).where(F.col("lang_pred") != UNKNOWN).select("row.*")
+    # Where no text is labelled, a profile that shares no n-gram with any text still tells texts with letters from those without.
+    profiles = train_profiles(docs) or {"any": np.zeros(1, np.uint32)}
+    return identify(docs, profiles).where(F.col("lang_pred") != UNKNOWN).select("row.*")

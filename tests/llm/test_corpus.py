@@ -213,6 +213,12 @@ def test_language_on_held_out_texts(spark, medium, corpus, empty):
     assert {r.lang_pred for r in language_id.identify(corpus, {}).collect()} == {"und"}
 
 
+def test_texts_with_letters_stay_without_labels(spark):
+    docs = spark.createDataFrame([(1, "One", None), (2, "12 34", None), (3, None, None), (4, "é", None)],
+                                 "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in language_id.keep_identified(docs).collect()) == [1, 4]
+
+
 def test_mixing(corpus, empty):
     rows = mixing.mix(corpus, ["doc_id", "source"]).select("row.*", "size", "source_size", "target", "copies").collect()
     assert len(rows) == corpus.count() and all(0 <= r.copies <= 3 for r in rows)
