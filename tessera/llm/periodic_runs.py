@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.words import text_lots
+
 REPEATS = 4
 SHORTEST = 6
 LOT = 1 << 22  # bytes of text searched together
@@ -159,17 +161,6 @@ def _search(texts: list[bytes]) -> tuple[list[np.ndarray], list[bytes]]:
     return found, collapsed
 
 
-def _lots(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    begin, size = 0, 0
-    for k, text in enumerate(batch["text"]):
-        size += len(text.as_buffer()) if text.is_valid else 0
-        if size > LOT:
-            yield batch.slice(begin, k + 1 - begin)
-            begin, size = k + 1, 0
-    if begin < len(batch):
-        yield batch.slice(begin)
-
-
 def periodic_runs(docs: DataFrame) -> DataFrame:
     """(doc_id, runs, collapsed) per row of ``docs``.
 
@@ -181,7 +172,7 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
     kind = pa.struct([(name, pa.int64()) for name in ("start", "length", "period")])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (lot for b in batches for lot in _lots(b)):
+        for batch in (lot for b in batches for lot in text_lots(b, LOT)):
             runs, collapsed = _search([(text or "").encode() for text in batch["text"].to_pylist()])
             rows = np.concatenate(runs)
             lists = pa.ListArray.from_arrays(
