@@ -10,8 +10,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import clean, density, encode, moments, profile, split
+from tessera.operators import clean, density, encode, linear, metrics, moments, profile, running, split, tree
 from tessera.plans.common import load
+from tessera.session import cut_lineage
 
 MEASURES = ["fixed_acidity", "volatile_acidity", "citric_acid", "residual_sugar", "chlorides",
             "free_sulfur_dioxide", "total_sulfur_dioxide", "density", "ph", "sulphates", "alcohol"]
@@ -138,8 +139,6 @@ def stratified_holdout_split(spark: SparkSession, base: str, test_size: float =
 
 
 def _ols(df: DataFrame, features: list[str], target: str):
-    from tessera.operators import linear
-
     cols = features + [target]
     grams, shift = moments.complete_gram(df, cols)
     m = linear.Moments.from_gram(grams[0])
@@ -303,44 +302,61 @@ def wine_decision_grid(spark: SparkSession, base: str, resolution: int = 100, la
 
 def wine_decision_tree(spark: SparkSession, base: str, max_depth: int = 10, min_split: int = 100) -> DataFrame:
     """Node table of an exact Gini tree for wine colour (split only nodes of 100+ rows, depth up to 10)."""
-    from tessera.operators import tree
-
-    rows = complete_wines(spark, base).select(F.lit(0).alias("tree"), F.col("sample_id").alias("rid"),
-                                              F.lit(True).alias("train"), "is_red", *MEASURES)
-    nodes = tree.grow(rows, MEASURES, "is_red", max_depth, min_split)
-    return nodes.select(F.col("node_id").cast("int"), F.col("parent_id").cast("int"), F.col("depth").cast("int"),
-                        "feature", "threshold", F.col("n").cast("long"), F.col("n_red").cast("long"), "gini",
-                        F.col("predicted").cast("int"))
+    nodes, _ = tree.grow(complete_wines(spark, base), "sample_id", MEASURES, "is_red", min_split=min_split, max_depth=max_depth)
+    red = F.col("total") / F.col("n")
+    return nodes.select(F.col("node").cast("int").alias("node_id"), F.col("parent").cast("int").alias("parent_id"), "depth",
+                        "feature", "threshold", "n", F.col("total").cast("long").alias("n_red"),
+                        (1 - red * red - (1 - red) * (1 - red)).alias("gini"), (red > 0.5).cast("int").alias("predicted"))
 
 
 def wine_tree_depth_sweep(spark: SparkSession, base: str, depths=range(2, 21), k: int = 10, seed: int = 42) -> DataFrame:
     """Ten-fold train and test error of Gini trees limited to each depth from 2 to 20.
 
-    A tree limited to depth d is the top of the tree grown to depth 20, so the
-    ten fold trees are grown once, together, and the error at every depth is
-    read off while they grow.
+    A tree limited to depth d is the top of the tree grown to depth 20: its leaves are the nodes at depth d and the leaves above. So the
+    ten fold trees are grown once, and every error follows from the counts in their nodes.
+    """
+    rows = split.assign_folds(complete_wines(spark, base), "sample_id", k, seed)
+    nodes, _ = tree.grow(rows, "sample_id", MEASURES, "is_red", fold="fold", trees=k, max_depth=max(depths))
+    red = 2 * F.col("total") > F.col("n")
+    wrong = F.when(red, F.col("n") - F.col("total")).otherwise(F.col("total"))
+    held_wrong = F.when(red, F.col("held_n") - F.col("held_total")).otherwise(F.col("held_total"))
+    limits = F.explode(F.array(*[F.lit(d) for d in depths])).alias("max_depth")
+    leaves = nodes.select("*", limits).where("depth = max_depth OR depth < max_depth AND feature IS NULL")
+    per_tree = leaves.groupBy("max_depth", "tree").agg((F.sum(wrong) / F.sum("n")).alias("train"),
+                                                       (F.sum(held_wrong) / F.sum("held_n")).alias("test"))
+    return per_tree.groupBy("max_depth").agg(F.avg("train").alias("train_error"), F.avg("test").alias("test_error"))
+
+
+ALCOHOL_FEATURES = [c for c in MEASURES if c != "alcohol"]
+
+
+def plausible_complete_wines(spark: SparkSession, base: str) -> DataFrame:
+    """Samples within the plausibility limits that have all eleven measures."""
+    return wine_range_filter(spark, base).na.drop(subset=MEASURES)
+
+
+def contiguous_folds(rows: DataFrame, order: str, k: int) -> DataFrame:
+    """Cut ``rows`` in ascending ``order`` into folds 0..k-1 of equal size; the first ones take what is left over."""
+    numbered = cut_lineage(running.running_sums(rows.withColumn("one", F.lit(1)), order, ["one"]).drop("one", "next"), "numbered")
+    size, extra = divmod(numbered.count(), k)
+    at, longer = F.col("one_upto") - 1, extra * (size + 1)
+    fold = F.when(at < longer, F.floor(at / (size + 1))).otherwise(extra + F.floor((at - longer) / max(size, 1)))
+    return numbered.withColumn("fold", fold.cast("int")).drop("one_upto")
+
+
+def wine_tree_vs_linear(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Test errors of least squares and a fully grown regression tree for alcohol over ten folds, with a t-test of the difference.
+
+    The t-test allows for the overlap of the folds' training parts.
     """
-    from tessera.operators import tree
-
-    rows = split.assign_folds(complete_wines(spark, base), "sample_id", k, seed, base=1)
-    # Every row takes part in all k trees: training rows for k - 1 of them, held out for one.
-    reps = rows.select(F.explode(F.sequence(F.lit(1), F.lit(k))).alias("tree"), "fold",
-                       F.col("sample_id").alias("rid"), "is_red", *MEASURES)
-    reps = reps.select("*", (F.col("tree") != F.col("fold")).alias("train")).drop("fold")
-    errors = {}
-
-    def record(depth, state, stats):
-        pred = state.join(stats.select("tree", "node", "predicted"), ["tree", "node"])
-        wrong = (pred.groupBy("tree", "train").agg(F.avg((F.col("predicted") != F.col("_y")).cast("double")).alias("e"))
-                 .collect())
-        errors[depth] = wrong
-
-    tree.grow(reps, MEASURES, "is_red", max(depths), 2, on_level=record)
-    out = []
-    last = max(errors)
-    for d in depths:
-        got = errors[min(d, last)]
-        tr = [r["e"] for r in got if r["train"]]
-        te = [r["e"] for r in got if not r["train"]]
-        out.append((d, float(np.mean(tr)), float(np.mean(te))))
-    return spark.createDataFrame(out, "max_depth int, train_error double, test_error double")
+    rows = contiguous_folds(plausible_complete_wines(spark, base), "sample_id", k)
+    grams, _ = moments.complete_gram(rows, [*ALCOHOL_FEATURES, "alcohol"], group="fold")
+    linear_mse = linear.cv_path(grams, [0.0], standardise=False)
+    ols = spark.createDataFrame([(int(f), int(grams[f][0, 0]), float(e)) for f, e in zip(
+        linear_mse["folds"], linear_mse["test_mse"][:, 0], strict=True)], "tree int, n_test long, ols_mse double")
+    _, placed = tree.grow(rows, "sample_id", ALCOHOL_FEATURES, "alcohol", fold="fold", trees=k, places="held")
+    errors = placed.groupBy("tree").agg(F.avg(F.pow(F.col("y") - F.col("total") / F.col("n"), 2)).alias("tree_mse"))
+    folds = cut_lineage(ols.join(errors, "tree"), "folds")
+    test = metrics.correlated_ttest(folds.select((F.col("ols_mse") - F.col("tree_mse")).alias("gain")), "gain", 1 / k)
+    return folds.crossJoin(F.broadcast(test)).select((F.col("tree") + 1).alias("fold"), "n_test", "ols_mse", "tree_mse",
+                                                     "estimate", "ci_low", "ci_high", "p_value")
