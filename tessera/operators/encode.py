@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.quantiles import exact_medians, long_values
+from tessera.operators.running import running_sums
+from tessera.session import cut_lineage
 
 # Largest number of levels an indicator encoding expands inline; beyond it the
 # levels would not be a small lookup list any more.
@@ -89,3 +91,16 @@ def median_items(df: DataFrame, columns: Sequence[str]) -> tuple[Column, dict[st
         highs.append(F.when(x > F.lit(m), F.lit(f"{c} high")))
         lows.append(F.when(x <= F.lit(m), F.lit(f"{c} low")))
     return F.filter(F.array(*highs, *lows), lambda v: v.isNotNull()), med
+
+
+def rank_codes(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """``key`` and ``columns``, each value replaced by its rank among the column's distinct values, from 1; nulls stay null.
+
+    ``key`` must be unique. The ranks of all columns come from one sort of their distinct values, dealt to many tasks.
+    """
+    numbers = F.array(*[F.col(c).cast("double") for c in columns])
+    cells = df.select(key, F.posexplode(numbers).alias("place", "value"))
+    levels = cells.where("value IS NOT NULL").select("place", "value").distinct().withColumn("one", F.lit(1))
+    codes = cut_lineage(running_sums(levels, "value", ["one"], ["place"]).select("place", "value", "one_upto"), "codes")
+    return cells.join(codes, ["place", "value"], "left").groupBy(key).agg(
+        *[F.max(F.when(F.col("place") == i, F.col("one_upto"))).alias(c) for i, c in enumerate(columns)])

@@ -14,13 +14,17 @@ log-likelihood changes by less than ``tol``.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.sums import SCHEMA, array_batch, array_sums
+
 
 @dataclass
 class Mixture:
@@ -197,3 +201,83 @@ def assign(rows: DataFrame, d: int, model: Mixture) -> DataFrame:
                                 "posterior": post[np.arange(len(x)), best], "log_density": lse})
 
     return rows.select("id", "x").mapInPandas(run, "id long, component int, posterior double, log_density double")
+
+
+@dataclass
+class DiagonalMixture:
+    """Components without correlations: a weight, means and variances each."""
+
+    weights: np.ndarray
+    means: np.ndarray
+    variances: np.ndarray
+
+    def log_densities(self, x: np.ndarray) -> np.ndarray:
+        """log(weight * density) for every row and component."""
+        precision = 1 / self.variances
+        spread = (x * x) @ precision.T - 2 * x @ (self.means * precision).T + (self.means ** 2 * precision).sum(1)
+        with np.errstate(divide="ignore"):  # a component may have lost all its rows
+            return np.log(self.weights) - 0.5 * (spread + np.log(2 * math.pi * self.variances).sum(1))
+
+
+def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["x"].flatten().to_numpy().reshape(len(batch), -1)
+
+
+def fit_diagonal(rows: DataFrame, centres: np.ndarray, reg: float = 1e-6, tol: float = 1e-6, limit: int = 2000) -> DiagonalMixture:
+    """Fit a mixture with diagonal covariances to ``x`` by EM, begun at the clusters around ``centres``.
+
+    Each pass sends three sums per component back: weights, weighted values and weighted squares. It ends once the mean
+    log-likelihood changes by less than ``tol``, and fails if ``limit`` passes don't suffice.
+    """
+    k, d = centres.shape
+    vectors = rows.select("x")
+    shift = centres.mean(0)  # squares of shifted values lose less to rounding
+
+    def sums(model: DiagonalMixture | None) -> np.ndarray:
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(2 + k * (1 + 2 * d))
+            for batch in (b for b in batches if len(b)):
+                x = _matrix(batch) - shift
+                if model is None:
+                    near = ((centres - shift) ** 2).sum(1) - 2 * x @ (centres - shift).T
+                    share, density = np.eye(k)[near.argmin(1)], np.zeros(len(x))
+                else:
+                    logs = model.log_densities(x)
+                    density = _logsumexp(logs)
+                    share = np.exp(logs - density[:, None])
+                total += np.concatenate([[len(x), density.sum()], share.sum(0), (share.T @ x).ravel(), (share.T @ (x * x)).ravel()])
+            yield array_batch([0], [total])
+
+        return array_sums(vectors.mapInArrow(add, SCHEMA))[0]
+
+    def update(total: np.ndarray) -> DiagonalMixture:
+        weight, first, second = total[2:2 + k], *total[2 + k:].reshape(2, k, d)
+        size = np.maximum(weight, 1e-12)[:, None]
+        means = first / size
+        return DiagonalMixture(weight / weight.sum(), means, np.maximum(second / size - means ** 2, 0) + reg)
+
+    model, before = update(sums(None)), -math.inf
+    for _ in range(limit):
+        total = sums(model)
+        if abs(total[1] / total[0] - before) < tol:
+            return DiagonalMixture(model.weights, model.means + shift, model.variances)
+        model, before = update(total), total[1] / total[0]
+    raise RuntimeError(f"the mixture has not settled after {limit} passes")
+
+
+def assign_diagonal(rows: DataFrame, model: DiagonalMixture) -> DataFrame:
+    """``(id, component, posterior, log_density)`` per row; components count from 1, ties go to the lowest."""
+    centre = model.means.mean(0)
+    shifted = DiagonalMixture(model.weights, model.means - centre, model.variances)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b for b in batches if len(b)):
+            # One row at a time in the products, so that equal rows get equal results wherever they lie in a batch.
+            logs = np.stack([shifted.log_densities(x[None])[0] for x in _matrix(batch) - centre])
+            density = _logsumexp(logs)
+            best = logs.argmax(1)
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], pa.array(best + 1, pa.int32()), pa.array(np.minimum(np.exp(logs.max(1) - density), 1.0)), pa.array(density)],
+                names=["id", "component", "posterior", "log_density"])
+
+    return rows.select("id", "x").mapInArrow(place, "id long, component int, posterior double, log_density double")

@@ -109,3 +109,36 @@ def nested_ridge_vs_ols(spark: SparkSession, base: str, lo: float = 1e-2, hi: fl
         nones = [r[2] for r in out if r[1] == "none"]
         out.append((0, name, float(np.mean(mses)), float(1 - sum(mses) / sum(nones))))
     return spark.createDataFrame(out, "fold int, model string, test_mse double, r2 double")
+
+
+def nested_forward_selection(spark: SparkSession, base: str, outer: int = 5, inner: int = 10) -> DataFrame:
+    """Errors of least squares on chosen features, on all and on none over outer folds, and the features that each fold picks.
+
+    Features are chosen by forward selection over inner folds of the training part. All of it follows from one Gram matrix per pair
+    of folds, so the rows are read once. Fold 0 holds the averages.
+    """
+    rows = split.assign_folds(grade_rows(spark, base), "student_id", outer, SEED, name="outer", base=1)
+    rows = split.assign_folds(rows, "student_id", inner, INNER_SEED, strata=["outer"], name="inner", base=1)
+    grams, _ = moments.complete_gram(rows.withColumn("cell", F.col("outer") * inner + F.col("inner") - 1), COLUMNS, group="cell")
+    out = []
+    for fold in sorted({cell // inner for cell in grams}):
+        test = linear.total(g for cell, g in grams.items() if cell // inner == fold)
+        parts: dict[int, np.ndarray] = {}
+        for cell, gram in grams.items():
+            if cell // inner != fold:
+                parts[cell % inner] = parts.get(cell % inner, 0) + gram
+        train = linear.total(parts.values())
+        spread = [linear.Moments.from_gram(g).scatter[-1, -1] / g[0, 0] for g in (train, test)]  # from each part's own mean
+        chosen = [feature for feature, _ in linear.forward_selection(parts, spread[0])]
+        for model, features in (("selected", chosen), ("all", [*range(len(GRADE_FEATURES))])):
+            fitted = linear.fit(linear.Moments.from_gram(train).select(features), standardise=False)
+            errors = [fitted.sse(linear.gram_subset(g, features)) / g[0, 0] for g in (train, test)]
+            out.append((fold, model, [GRADE_FEATURES[f] for f in features], *errors, *(1 - e / s for e, s in zip(errors, spread, strict=True))))
+        out.append((fold, "none", [], *spread, 0.0, 0.0))
+    none = np.mean([r[3:5] for r in out if r[1] == "none"], axis=0)
+    for model in ("selected", "all", "none"):
+        errors = np.mean([r[3:5] for r in out if r[1] == model], axis=0)
+        out.append((0, model, None, *errors.tolist(), *(1 - errors / none).tolist()))
+    return spark.createDataFrame([(f, m, c, *map(float, numbers)) for f, m, c, *numbers in out],
+                                 "fold int, model string, features array<string>, train_mse double, test_mse double, "
+                                 "train_r2 double, test_r2 double")

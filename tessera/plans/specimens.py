@@ -13,8 +13,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators import clean, encode, moments, profile, resample, split
+from tessera.operators import clean, encode, metric_index, moments, profile, resample, split
 from tessera.plans.common import load
+from tessera.session import cut_lineage
 
 MEASURES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 
@@ -113,11 +114,9 @@ def specimen_knn_loo_sweep(spark: SparkSession, base: str, max_k: int = 40) -> D
     One neighbour table at the largest k serves every k: running vote counts
     along each row's ordered neighbours give the prediction at each k.
     """
-    from tessera.operators import neighbours
-
     pts = _points(spark, base).where(F.col("species").isNotNull())
     classes = encode.distinct_levels(pts, "species")
-    nn = neighbours.knn_table(pts.select(F.col("id").alias("qid"), "v"), pts.select(F.col("id").alias("rid"), "v"),
+    nn = metric_index.nearest(pts.select(F.col("id").alias("qid"), "v"), pts.select(F.col("id").alias("rid"), "v"),
                               max_k, exclude_self=True)
     lab = pts.select(F.col("id").alias("rid"), F.col("species").alias("_ns"))
     votes = nn.join(lab, "rid")
@@ -137,11 +136,43 @@ def specimen_knn_loo_sweep(spark: SparkSession, base: str, max_k: int = 40) -> D
             .select(F.col("k").cast("int"), "n_rows", "error_rate"))
 
 
+def whitened(points: DataFrame, column: str, scatter: np.ndarray) -> DataFrame:
+    """``points`` with the vectors turned so that their Euclidean distances are Mahalanobis distances under this covariance."""
+    turn = np.linalg.inv(np.linalg.cholesky(scatter))
+    return points.withColumn(column, F.array(*[
+        sum((F.col(column)[j] * F.lit(float(w)) for j, w in enumerate(row)), F.lit(0.0)) for row in turn]))
+
+
+def specimen_knn_distances(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """Leave-one-out error of five-neighbour species votes under four distance measures.
+
+    Equal votes go to the alphabetically first species, and distances that agree to ten decimals to the lower specimen_id. Without an
+    invertible covariance there is no Mahalanobis distance, and its error is null.
+    """
+    points = cut_lineage(_points(spark, base).where("species IS NOT NULL"), "specimens")
+    n, _, scatter = moments.centered_scatter(moments.array_gram(points, "v", len(MEASURES))[0])
+    covariance = scatter / max(n - 1, 1)
+    rows = {name: (points, name) for name in ("euclidean", "manhattan", "cosine")}
+    if np.linalg.matrix_rank(covariance, hermitian=True) == len(MEASURES):
+        rows["mahalanobis"] = (whitened(points, "v", covariance), "euclidean")
+    species = points.select(F.col("id").alias("rid"), F.col("species").alias("vote"))
+    errors = spark.createDataFrame([("mahalanobis", int(n), None)] * ("mahalanobis" not in rows),
+                                   "distance string, n_rows long, error_rate double")
+    for name, (vectors, metric) in rows.items():
+        found = metric_index.nearest(vectors.select(F.col("id").alias("qid"), "v"), vectors.select(F.col("id").alias("rid"), "v"), k,
+                                     metric, exclude_self=True, decimals=10)
+        votes = found.join(species, "rid").groupBy("qid", "vote").count().groupBy("qid").agg(
+            F.min_by("vote", F.struct(-F.col("count"), "vote")).alias("predicted"))
+        errors = errors.unionByName(
+            points.join(votes, F.col("id") == F.col("qid"), "left").agg(
+                F.lit(name).alias("distance"), F.count("*").alias("n_rows"),
+                F.avg(F.when(F.col("predicted") == F.col("species"), 0.0).otherwise(1.0)).alias("error_rate")))
+    return errors
+
+
 def knn_outlier_scores(points: DataFrame, k: int = OUTLIER_K) -> DataFrame:
     """``(id, knn_density, ard, kth_distance)`` from one leave-one-out neighbour table."""
-    from tessera.operators import neighbours
-
-    nn = neighbours.knn_table(points.select(F.col("id").alias("qid"), "v"),
+    nn = metric_index.nearest(points.select(F.col("id").alias("qid"), "v"),
                               points.select(F.col("id").alias("rid"), "v"), k, exclude_self=True)
     dens = nn.groupBy("qid").agg(
         F.when(F.avg("distance") > 0, 1.0 / F.avg("distance")).alias("knn_density"),

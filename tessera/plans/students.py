@@ -117,6 +117,18 @@ def collinear_pairs(spark: SparkSession, base: str, students: DataFrame | None =
     return profile.collinear_pairs(correlation_matrix(spark, base, students), FEATURES, threshold)
 
 
+def collinear_rank_codes(spark: SparkSession, base: str, threshold: float = 0.7) -> DataFrame:
+    """Pairs of student features that are collinear once every value is replaced by its rank, beside their plain correlation.
+
+    Ranks don't depend on a feature's scale, so this finds pairs that rise together in any way, not only in a straight line.
+    """
+    students = cut_lineage(current_students(spark, base, FEATURES), "students")
+    codes = cut_lineage(encode.rank_codes(students, "student_id", FEATURES), "rank-codes")
+    pairs = profile.collinear_pairs(profile.correlation_table(codes, FEATURES), FEATURES, threshold).withColumnRenamed("r", "r_codes")
+    values = profile.correlation_table(students, FEATURES).select("col_a", "col_b", F.col("r").alias("r_values"))
+    return pairs.join(values, ["col_a", "col_b"])
+
+
 def histograms(spark: SparkSession, base: str, students: DataFrame | None = None, bins: int = 30) -> DataFrame:
     """Thirty equal-width bin counts for every student feature, empty bins included."""
     return profile.equal_width_histogram(current_students(spark, base, FEATURES, students), FEATURES, bins)

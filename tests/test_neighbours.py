@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from oracle import duck
 
-from tessera.operators import neighbours
+from tessera.operators import metric_index
 from tessera.plans import digits, specimens, wine
 
 
@@ -35,7 +35,7 @@ def _brute_knn(ids, x, k, qids=None, qx=None, exclude_self=True):
 def test_knn_table_equals_brute_force_at_any_block_size(spark, small, block_rows):
     ids, x, _ = _specimen_matrix(small)
     pts = specimens._points(spark, small)
-    nn = neighbours.knn_table(pts.selectExpr("id AS qid", "v"), pts.selectExpr("id AS rid", "v"), 5,
+    nn = metric_index.nearest(pts.selectExpr("id AS qid", "v"), pts.selectExpr("id AS rid", "v"), 5,
                               exclude_self=True, block_rows=block_rows).collect()
     got = {}
     for r in sorted(nn, key=lambda r: (r["qid"], r["rank"])):
