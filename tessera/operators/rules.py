@@ -10,11 +10,14 @@ subset of a frequent set is frequent, so the join always finds it.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import cut_lineage
+
 # Largest frequent set whose splits are listed (2^k - 2 rules per set).
 MAX_RULE_SET_SIZE = 20
 
@@ -53,3 +56,23 @@ def association_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
     return (rules.join(lhs, "antecedent")
             .select("antecedent", "consequent", "support", (F.col("count") / F.col("_xc")).alias("confidence"))
             .where(F.col("confidence") >= F.lit(min_confidence) - F.lit(1e-12)))
+
+
+def contained_sets(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
+    """(basket_id, items) for every set of ``itemsets`` that a basket (basket_id, items) holds.
+
+    The sets form a prefix tree: with a set, all that it begins with are listed too. A basket follows its branches, one item
+    further at each step, so it never meets a set whose beginning it doesn't hold.
+    """
+    tree = cut_lineage(itemsets.select(F.expr("slice(items, 1, size(items) - 1)").alias("start"), F.element_at("items", -1).alias("item"),
+                                       "items"), "itemsets")
+    longest = tree.agg(F.max(F.size("items"))).first()[0] or 0
+    reached = baskets.select("basket_id", F.array_sort("items").alias("left"), F.array().cast(tree.schema["items"].dataType).alias("start"))
+    found = []
+    for _ in range(longest):
+        steps = reached.select("basket_id", "start", "left", F.posexplode("left").alias("at", "item"))
+        reached = cut_lineage(steps.join(tree, ["start", "item"]).select(
+            "basket_id", F.expr("slice(left, at + 2, size(left))").alias("left"), F.col("items").alias("start")), "contained")
+        found.append(reached.select("basket_id", F.col("start").alias("items")))
+    empty = reached.select("basket_id", F.col("start").alias("items")).where("false")
+    return reduce(DataFrame.unionByName, found, empty)

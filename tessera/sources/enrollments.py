@@ -97,3 +97,10 @@ def latest_valid_records(enrollments: DataFrame) -> DataFrame:
     latest = versions.groupBy("student_id").agg(F.min(_by_date([*TIE_BREAK, "recorded_at"])).alias("_row"),
                                                 F.count("*").cast("int").alias("versions"))
     return latest.select("student_id", "_row.*", "versions").drop("_undated", "_age").withColumn("target", outcome("target"))
+
+
+def undisputed_outcomes(enrollments: DataFrame) -> DataFrame:
+    """(student_id, outcome) of the students whose latest exports name one outcome between them."""
+    named = enrollments.groupBy("student_id", "recorded_at").agg(F.min(outcome("target")).alias("low"), F.max(outcome("target")).alias("high"))
+    latest = named.groupBy("student_id").agg(F.max(F.struct("recorded_at", "low", "high")).alias("last"))
+    return latest.where("last.low = last.high").select("student_id", F.col("last.low").alias("outcome"))
