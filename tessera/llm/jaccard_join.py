@@ -9,8 +9,9 @@ them only, the one that has the fewest rarer shingles; in a set of copies that i
 documents that share a shingle and are still in different classes are then compared in blocks of bounded size, from which only links
 that join two classes come back. No pairs of documents cross the network there, and no link between classes is lost.
 
-How rare a shingle is comes from a log-frequency Bloom filter. Its errors change the order, the same way for every document, and so
-never the result. Only the lower half of the hashes is counted; shingles of the upper half come last in the order.
+How rare a shingle is comes from log-frequency Bloom filters, as many as it takes to hold every shared shingle. Their errors change
+the order, the same way for every document, and so never the result. Only the lower half of the hashes is counted; shingles of the
+upper half come last in the order.
 """
 
 from __future__ import annotations
@@ -24,13 +25,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm import bloom
-from tessera.llm.words import SPACED, grams, word_blocks
+from tessera.llm.words import SPACED, grams, text_lots, word_blocks
 from tessera.session import cut_lineage
 from tessera.sources.tables import table_path
 
 WORDS = 5
 LOT = 1 << 21  # shingles that a task sums up before it sends them on
-ROWS = 1000  # documents whose signatures a task holds at once
+BYTES = 1 << 23  # bytes of text whose signatures a task holds at once
 BLOCK = 256
 COLUMNS = 4096  # shingles of a block compared at once
 
@@ -66,27 +67,26 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
-    """Per document its set's size and digest, and the shingles of its prefix that others may share, with their places."""
+    """Per document its set's size and digest, and the shingles of its prefix that others may share, with their places; written once."""
     level = F.floor(F.log2("n")).cast("int")
     counts = docs.select("text").mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1")
-    held, least = bloom.build_filter(cut_lineage(counts.select("gram", level.alias("level")), "shingles"))
-    held = docs.sparkSession.sparkContext.broadcast(held)
+    filters = bloom.build_shards(cut_lineage(counts.select("gram", level.alias("level")), "shingles"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, len(b), ROWS)):
-            rows = []
-            for whole in shingle_sets(batch["text"]):
+        for batch in (lot for b in batches for lot in text_lots(b, BYTES)):
+            rows, sets = [], [*shingle_sets(batch["text"])]
+            counted = [int(np.searchsorted(whole, _HALF)) for whole in sets]
+            found = bloom.read_shards(filters, np.concatenate([whole[:n] for whole, n in zip(sets, counted, strict=True)]))
+            for whole, own in zip(sets, np.split(found, np.cumsum(counted)[:-1]), strict=True):
                 size = len(whole)
                 if not size:
                     rows.append((0, None, None, [], [], None))
                     continue
-                counted = np.searchsorted(whole, _HALF)
                 levels = np.full(size, 64)
-                levels[:counted] = bloom.read_levels(held.value, whole[:counted])
+                levels[:len(own)] = own
                 places = np.argsort(levels, kind="stable")[:size - -(-4 * size // 5) + 1]
                 prefix = whole[places]
-                # Level 0 means that no other document has the shingle, if the filter holds all levels.
-                shared = np.flatnonzero((levels[places] > 0) | (least > 1))
+                shared = np.flatnonzero(levels[places] > 0)  # level 0 means that no other document has the shingle
                 rows.append((size, hashlib.blake2b(whole.tobytes(), digest_size=16).digest(),
                              hashlib.blake2b(prefix.tobytes() + size.to_bytes(8), digest_size=16).digest(),
                              prefix[shared].view(np.int64), shared, whole.tobytes() if len(shared) else None))
@@ -96,8 +96,10 @@ def _signatures(docs: DataFrame) -> DataFrame:
                 [batch["doc_id"], batch["text_key"], *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
                 names=["doc_id", "text_key", "size", "node", "prefix", "shingles", "places", "whole"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), "text").mapInArrow(
-        sign, _SIGNED)
+    signed = cut_lineage(docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(sign, _SIGNED), "signatures")
+    for held in filters:
+        held.destroy()
+    return signed
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -199,7 +201,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ``component_id`` is the smallest doc_id that links reach from a document, its own included; ``text_key`` is the 64-bit hash of
     its text. ``root`` tells the classes apart even where doc_ids are null or repeat; it is null for texts without words. Null texts and those without words have no shingles and link with nothing. Rows that repeat a text are in one class.
     """
-    signed = cut_lineage(_signatures(docs), "signatures")
+    signed = _signatures(docs)
     nodes = cut_lineage(signed.where("size(shingles) > 0").groupBy("node").agg(
         *[F.any_value(c).alias(c) for c in ("prefix", "size", "shingles", "places", "whole")]), "nodes")
     heads = nodes.groupBy("prefix").agg(F.min("node").alias("head"))
@@ -248,14 +250,16 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Texts without words link with nothing and stay. Of rows that repeat both doc_id and text one stays.
     """
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
-    kept = (cut_lineage(near_duplicates(docs), "classes").where("root IS NOT NULL").groupBy("root").agg(first)
-            .select(F.struct("first.doc_id", "first.text_key").alias("kept"), F.lit(True).alias("chosen")))
-    words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    # Rows with neither words nor a doc_id repeat nothing: each has a key of its own.
-    key = F.when(words | F.col("doc_id").isNotNull(), F.xxhash64("text")).otherwise(F.xxhash64(F.monotonically_increasing_id()))
-    rows = docs.select(F.struct("*").alias("row"), words.alias("words"),
-                       F.struct(F.col("doc_id").cast("long").alias("doc_id"), key.alias("text_key")).alias("kept"))
-    number = F.row_number().over(Window.partitionBy("kept").orderBy("kept"))
-    return (rows.join(kept, "kept", "left").where("chosen OR NOT words").withColumn("number", number).where("number = 1")
-            .select("row.*"))
+    rows = cut_lineage(near_duplicates(docs), "classes").where("root IS NOT NULL OR doc_id IS NOT NULL").groupBy(
+        "root", "doc_id", "text_key").agg(F.count("*").alias("n"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    first = rows.where("root IS NOT NULL").groupBy("root").agg(F.min(order).alias("first"))
+    # Only what is dropped or repeated is looked for among the texts; all others stay where they are.
+    marks = cut_lineage(rows.join(first, "root", "left").select(
+        F.struct("doc_id", "text_key").alias("key"), (F.col("first").isNotNull() & (F.col("first") != order)).alias("dropped"), "n")
+        .where("dropped OR n > 1"), "marks")
+    keyed = docs.select(F.struct("*").alias("row"), F.struct(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key")).alias("key"))
+    number = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    repeated = keyed.join(marks.where("NOT dropped").select("key"), "key").withColumn("number", number).where("number = 1")
+    return keyed.join(marks.select("key"), "key", "left_anti").select("row.*").unionByName(repeated.select("row.*"))

@@ -78,6 +78,15 @@ def test_near_duplicates(corpus, empty):
     assert jaccard_join.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_with_many_filters(spark, corpus, monkeypatch):
+    """More shared shingles than a filter holds give the same classes."""
+    monkeypatch.setattr(bloom, "MOST", 150)
+    docs = corpus.where("length(text) < 10000")
+    many = {tuple(r) for r in jaccard_join.near_duplicates(docs).collect()}
+    monkeypatch.undo()
+    assert many == {tuple(r) for r in jaccard_join.near_duplicates(docs).collect()}
+
+
 def test_unrelated_texts_stay_whatever_their_ids(spark):
     rng = random.Random(5)
     a, b, c, d, e = (sentence(rng, 50, 10**6) for _ in range(5))
