@@ -10,9 +10,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import clean, density, encode, linear, metrics, moments, profile, running, split, tree
+from tessera.operators import clean, density, encode, linear, metrics, moments, nets, profile, running, split, tree
 from tessera.plans.common import load
-from tessera.session import cut_lineage
+from tessera.session import cut_lineage, scratch_table_path
 
 MEASURES = ["fixed_acidity", "volatile_acidity", "citric_acid", "residual_sugar", "chlorides",
             "free_sulfur_dioxide", "total_sulfur_dioxide", "density", "ph", "sulphates", "alcohol"]
@@ -360,3 +360,40 @@ def wine_tree_vs_linear(spark: SparkSession, base: str, k: int = 10) -> DataFram
     test = metrics.correlated_ttest(folds.select((F.col("ols_mse") - F.col("tree_mse")).alias("gain")), "gain", 1 / k)
     return folds.crossJoin(F.broadcast(test)).select((F.col("tree") + 1).alias("fold"), "n_test", "ols_mse", "tree_mse",
                                                      "estimate", "ci_low", "ci_high", "p_value")
+
+
+def wine_alcohol_net(spark: SparkSession, base: str, width: int = 2, starts: int = 3, penalty: float = 0.0025,
+                     out_root: str | None = None) -> DataFrame:
+    """Weights of a small tanh net for alcohol, trained until its loss has come to rest; the best of several starts.
+
+    ``loss`` is ``mse`` plus ``penalty`` times the sum of all squared weights and biases. The net, with the means and deviations
+    that its features are standardised by, is written to ``out_root``/net, and the loss after each step to ``out_root``/steps; by default
+    below the checkpoint folder.
+    """
+    rows = plausible_complete_wines(spark, base)
+    grams, shift = moments.complete_gram(rows, ALCOHOL_FEATURES)
+    n, offset, scatter = moments.centered_scatter(grams[0])
+    mean, deviation = shift + offset, np.sqrt(np.clip(np.diag(scatter) / n, 0, None))
+    deviation[deviation <= 1e-9 * np.abs(mean)] = 0
+    scale = np.divide(1, deviation, out=np.zeros_like(deviation), where=deviation > 0)
+    specs = [nets.NetSpec(width, seed=start, mean=mean, scale=scale) for start in range(starts)]
+    data = rows.select(F.col("sample_id").alias("id"), F.array(*ALCOHOL_FEATURES).alias("x"), F.col("alcohol").alias("y"),
+                       F.lit(0).alias("_o"), F.lit(0).alias("_i"))
+    nets.train_to_rest(data, specs, nets.NetConfig(weight_decay=2 * penalty), len(ALCOHOL_FEATURES), tolerance=2e-4)
+    best = min(specs, key=lambda s: s.curve[-1])
+    p = best.params
+    weights = [(1, unit + 1, name, float(w)) for unit in range(width)
+               for name, w in zip([*ALCOHOL_FEATURES, "bias"], [*p["w1"][:, unit], p["b1"][unit]], strict=True)]
+    weights += [(2, 1, name, float(w)) for name, w in zip([*[f"h{unit + 1}" for unit in range(width)], "bias"],
+                                                         [*p["w2"][:, 0], p["b2"][0]], strict=True)]
+    loss = best.curve[-1]
+    mse = loss - penalty * sum(w * w for *_, w in weights)
+    table = spark.createDataFrame([(*row, mse, loss) for row in weights],
+                                  "layer int, unit int, input string, weight double, mse double, loss double")
+    out_root = out_root or scratch_table_path(spark, "alcohol-net")
+    scales = spark.createDataFrame([*zip(ALCOHOL_FEATURES, mean.tolist(), deviation.tolist(), strict=True)],
+                                   "input string, mean double, deviation double")
+    table.join(scales, "input", "left").write.parquet(f"{out_root}/net")
+    spark.createDataFrame([(start + 1, step + 1, value) for start, s in enumerate(specs) for step, value in enumerate(s.curve)],
+                          "start int, step int, loss double").write.parquet(f"{out_root}/steps")
+    return table
