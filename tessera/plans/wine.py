@@ -236,7 +236,7 @@ def wine_similarity_to_query(spark: SparkSession, base: str, query_id: int | Non
         F.when(f00 < p, f11 / (F.lit(p) - f00)).alias("jaccard"),
         F.when(F.lit(xx) + yy - xy != 0, xy / (F.lit(xx) + yy - xy)).alias("ext_jaccard"),
         F.when((yy > 0) & F.lit(xx > 0), xy / F.sqrt(yy * F.lit(xx))).alias("cosine"),
-        F.when((yvar > 0) & F.lit(qvar > 0), cov / F.sqrt(yvar * F.lit(qvar))).alias("correlation"))
+        F.when((F.greatest(*y) > F.least(*y)) & F.lit(max(qx) > min(qx)), cov / F.sqrt(yvar * F.lit(qvar))).alias("correlation"))
 
 
 def _standardised_wines(spark: SparkSession, base: str) -> DataFrame:

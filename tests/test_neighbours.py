@@ -111,6 +111,13 @@ def test_digit_knn_and_most_similar_match_brute_force(spark, small):
     assert [r["image_id"] for r in sorted(rows, key=lambda r: r["rank"]) if r["side"] == "most"] == most
 
 
+def test_constant_samples_have_no_correlation(spark, tmp_path):
+    measures = wine.SIMILARITY_MEASURES
+    rows = [(0, *map(float, range(len(measures)))), *((i, *[i / 1000] * len(measures)) for i in range(1, 400))]
+    spark.createDataFrame(rows, ["sample_id", *measures]).write.parquet(str(tmp_path / "wine_samples.parquet"))
+    assert wine.wine_similarity_to_query(spark, str(tmp_path)).where("correlation IS NOT NULL").count() == 0
+
+
 def test_wine_similarity_formulas(spark, small):
     cols = wine.SIMILARITY_MEASURES
     nn = " AND ".join(f"{c} IS NOT NULL" for c in cols)
