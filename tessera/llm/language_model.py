@@ -3,7 +3,8 @@
 The words and word pairs of the training texts are counted, and the filters, which are broadcast, hold each with its count on a
 logarithmic scale. Their number grows with the training texts, so every pair is held, those seen once included. A task probes them one
 after the other for many texts at once. The probability of a word is a mixture of its share after the word before it, as read from
-the filters, and of its exact share of all training words.
+the filters, and of its exact share of all training words. Counts of pairs are rounded down to a power of two and those of words up, so
+the shares of all words seen after a word add up to 1 at most.
 
 The exact counts of the ``TOP`` most frequent words are broadcast too. Documents meet the counts of all other words in a join.
 """
@@ -84,7 +85,9 @@ def count_grams(docs: DataFrame) -> DataFrame:
 
 def train(docs: DataFrame, top: int = TOP) -> dict[str, object]:
     """The model of ``docs``: the filters, the most frequent words, all word counts as a table, and the totals."""
-    level = F.floor(F.log2("n")).cast("int") + 1
+    # The half keeps powers of two clear of rounding errors in the logarithm.
+    above = F.col("word").cast("int")
+    level = (F.floor(F.log2(F.col("n") + 0.5 - above)) + above + 1).cast("int")
     counts = cut_lineage(count_grams(docs).withColumn("level", level), "grams")
     words = counts.where("word")
     frequent = words.where(F.col("level") >= bloom.rarest_level(words, F.lit(1), top)).select("gram", "n").toArrow()
@@ -113,8 +116,7 @@ def score(docs: DataFrame, model: dict[str, object]) -> DataFrame:
                 own = tokens[1:]
                 place = np.minimum(np.searchsorted(top, own), max(0, len(top) - 1))
                 known = top[place] == own if len(top) else np.zeros(len(own), bool)
-                # The middle of a level is about 1.5 times its least count. A pair is no more frequent than its first word.
-                before = np.maximum(first, pair)
+                before = np.maximum(first, pair)  # a pair is no more frequent than its first word, whatever a false hit says
                 share = np.where(pair > 0, PAIR_SHARE * 2.0 ** (pair - before), 0.0)
                 base = floor * (1 + 10.0 * (n[place] if len(top) else 0) * known)
                 terms = np.stack([np.ones(len(own)), known, np.where(known, np.log10(base), 0),

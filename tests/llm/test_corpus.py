@@ -173,10 +173,16 @@ def test_language_model_holds_every_pair(spark, corpus, monkeypatch):
     words, pairs = Counter(w for t in tokens for w in t[1:]), Counter(p for t in tokens for p in zip(t, t[1:], strict=False))
     total = sum(words.values()) + 0.1 * (len(words) + 1)
 
+    def share(a, b):
+        return 2.0 ** (pairs[a, b].bit_length() - 1 - (words[a] - 1).bit_length()) if pairs[a, b] else 0
+
     def chance(a, b):
-        pair = pairs[a, b].bit_length()
-        return 0.2 * 2.0 ** (pair - max(pair, words[a].bit_length())) + 0.8 * (words[b] + 0.1) / total
+        return 0.2 * share(a, b) + 0.8 * (words[b] + 0.1) / total
 
+    after = Counter()
+    for a, b in pairs:
+        after[a] += share(a, b)
+    assert max(after.values()) <= 1
     expected = sorted(sum(np.log10(chance(a, b)) for a, b in zip(t, t[1:], strict=False)) for t in tokens)
     for most in (bloom.MOST, 1000):
         monkeypatch.setattr(bloom, "MOST", most)
