@@ -9,6 +9,7 @@ filters as it takes to hold every key.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -91,10 +92,10 @@ def read_levels(held: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return levels
 
 
-def _bits(shard: Broadcast) -> np.ndarray:
-    """The filter of a shard, read anew from the worker's disk, as a broadcast value once asked for stays in memory."""
-    path = getattr(shard, "_path", None)  # an encrypted broadcast has none and is in memory from the start
-    return shard.load_from_path(path) if path else shard.value
+def fresh_value(held: Broadcast) -> Any:
+    """What was broadcast, read anew from the worker's disk, as a value once asked for by ``value`` stays in memory."""
+    path = getattr(held, "_path", None)  # an encrypted broadcast has none and is in memory from the start
+    return held.load_from_path(path) if path else held.value
 
 
 def read_shards(shards: list[Broadcast], grams: np.ndarray) -> np.ndarray:
@@ -104,5 +105,5 @@ def read_shards(shards: list[Broadcast], grams: np.ndarray) -> np.ndarray:
     levels, owner = np.zeros(len(grams), np.int64), grams.view(np.int64) % len(shards)
     for k, shard in enumerate(shards):
         own = np.flatnonzero(owner == k)
-        levels[own] = read_levels(_bits(shard), grams[own])
+        levels[own] = read_levels(fresh_value(shard), grams[own])
     return levels

@@ -2,8 +2,8 @@
 
 The normalised windows of ``window`` words of the benchmark items form a hash set that every worker holds. A scan hashes the word
 windows of each document; only where a hash is in the set are the words themselves compared. An item with fewer words is one
-window of its own length. The benchmark is taken in blocks of about ``MAX_WINDOWS`` windows, scanned one after the other within
-the same tasks, so what a worker holds has a fixed bound whatever the size of the benchmark.
+window of its own length. The benchmark is taken in blocks of about ``MAX_WINDOWS`` windows. One scan looks them up, and each of its
+workers holds one block at a time, so what it holds has a fixed bound whatever the size of the benchmark.
 """
 
 from __future__ import annotations
@@ -14,15 +14,19 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.words import ALPHANUMERIC, grams, text_bytes, word_blocks
+from tessera.llm.bloom import fresh_value
+from tessera.llm.words import ALPHANUMERIC, grams, text_bytes, text_lots, word_blocks
 from tessera.sources.tables import table_path
 
 WINDOW = 13
 MAX_WINDOWS = 500_000
+LOT = 1 << 26  # bytes of text that a task looks up in one block before it reads the next
 
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _LOW = np.uint64((1 << 20) - 1)
@@ -51,41 +55,67 @@ def _merged(spans: list[list[int]]) -> list[int]:
     return flat
 
 
-def _scanner(block, last: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Adds the hits of one broadcast block of windows to each document's spans and items."""
+class _Windows:
+    """One block of benchmark windows, {words: item_ids}, ready to be looked up."""
+
+    def __init__(self, items: dict[bytes, list[str]]) -> None:
+        self.items, self.known, self.tables = items, {}, {}
+        for n in {w.count(b" ") + 1 for w in items}:
+            texts = pa.array([w for w in items if w.count(b" ") == n - 1], pa.binary())
+            self.known[n] = np.unique(np.concatenate([grams(h, n)[at[:-1]] for _, h, at in word_blocks(texts, ALPHANUMERIC)]))
+            self.tables[n] = np.zeros(1 << 20, bool)  # by the low bits of a hash; answers nearly every look-up in one step
+            self.tables[n][self.known[n] & _LOW] = True
+
+    def add_hits(self, texts: pa.Array, n_words: np.ndarray, spans: list[list[int]], items: list[set[str]]) -> None:
+        """Enter the number of words of each text, and add the windows that it holds to its spans and items."""
+        data, at = text_bytes(texts)
+        for first, hashes, offsets in word_blocks(texts, ALPHANUMERIC):
+            n_words[first:first + len(offsets) - 1] = np.diff(offsets)
+            likely: dict[int, list[tuple[int, int]]] = {}
+            for n, table in self.tables.items():
+                found = grams(hashes, n)
+                starts = np.flatnonzero(table[found & _LOW])
+                starts = starts[np.isin(found[starts], self.known[n])]
+                owners = np.searchsorted(offsets, starts, "right") - 1
+                for k, start in zip(owners.tolist(), (starts - offsets[owners]).tolist(), strict=True):
+                    likely.setdefault(first + k, []).append((start, n))
+            for row, candidates in likely.items():
+                words = _WORD.findall(data[at[row]:at[row + 1]].tobytes().lower())
+                hits = [(start, start + n, owners) for start, n in candidates
+                        if start + n <= len(words) and (owners := self.items.get(b" ".join(words[start:start + n])))]
+                before = spans[row]
+                spans[row] = _merged([*zip(before[::2], before[1::2], strict=True), *(h[:2] for h in hits)])
+                items[row].update(item for h in hits for item in h[2])
+
+
+def _lots(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
+    """Batches taken together until their texts have ``size`` bytes."""
+    lot, held = [], 0
+    for part in (part for batch in batches for part in text_lots(batch, size)):
+        lot.append(part)
+        held += pc.sum(pc.binary_length(part["text"])).as_py() or 0
+        if held >= size:
+            yield lot
+            lot, held = [], 0
+    if lot:
+        yield lot
+
+
+def _scanner(blocks: list[Broadcast]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Finds the windows of all blocks. Of several, a task holds one at a time, and reads each once for every ``LOT`` bytes of text."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows, known, tables = block.value, {}, {}
-        for n in {w.count(b" ") + 1 for w in windows}:
-            texts = pa.array([w for w in windows if w.count(b" ") == n - 1], pa.binary())
-            known[n] = np.unique(np.concatenate([grams(h, n)[at[:-1]] for _, h, at in word_blocks(texts, ALPHANUMERIC)]))
-            tables[n] = np.zeros(1 << 20, bool)  # by the low bits of a hash; answers nearly every look-up in one step
-            tables[n][known[n] & _LOW] = True
-        for batch in batches:
-            data, at = text_bytes(batch["text"])
-            n_words = np.zeros(len(batch), np.int64)
-            spans, items = batch["spans"].to_pylist(), batch["items"].to_pylist()
-            for first, hashes, offsets in word_blocks(batch["text"], ALPHANUMERIC):
-                n_words[first:first + len(offsets) - 1] = np.diff(offsets)
-                likely: dict[int, list[tuple[int, int]]] = {}
-                for n, table in tables.items():
-                    found = grams(hashes, n)
-                    starts = np.flatnonzero(table[found & _LOW])
-                    starts = starts[np.isin(found[starts], known[n])]
-                    owners = np.searchsorted(offsets, starts, "right") - 1
-                    for k, start in zip(owners.tolist(), (starts - offsets[owners]).tolist(), strict=True):
-                        likely.setdefault(first + k, []).append((start, n))
-                for row, candidates in likely.items():
-                    words = _WORD.findall(data[at[row]:at[row + 1]].tobytes().lower())
-                    hits = [(start, start + n, owners) for start, n in candidates
-                            if start + n <= len(words) and (owners := windows.get(b" ".join(words[start:start + n])))]
-                    before = spans[row]
-                    spans[row] = _merged([*zip(before[::2], before[1::2], strict=True), *(h[:2] for h in hits)])
-                    items[row] = sorted({*items[row], *(item for h in hits for item in h[2])})
-            columns = {"row": batch["row"], "n_words": pa.array(n_words), "spans": pa.array(spans, pa.list_(pa.int32())),
-                       "items": pa.array(items, pa.list_(pa.string()))}
-            if not last:
-                columns["text"] = batch["text"]
-            yield pa.RecordBatch.from_pydict(columns)
+        single = _Windows(blocks[0].value) if len(blocks) == 1 else None
+        for lot in ([batch] for batch in batches) if single else _lots(batches, LOT):
+            found = [(np.zeros(len(b), np.int64), [[] for _ in range(len(b))], [set() for _ in range(len(b))]) for b in lot]
+            for block in blocks:
+                windows = single or _Windows(fresh_value(block))
+                for batch, own in zip(lot, found, strict=True):
+                    windows.add_hits(batch["text"], *own)
+                del windows  # before the next block is read
+            for batch, (n_words, spans, items) in zip(lot, found, strict=True):
+                yield pa.RecordBatch.from_pydict({
+                    "row": batch["row"], "n_words": pa.array(n_words), "spans": pa.array(spans, pa.list_(pa.int32())),
+                    "items": pa.array([sorted(x) for x in items], pa.list_(pa.string()))})
 
     return scan
 
@@ -101,16 +131,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, keep: list[str] |
     spark = docs.sparkSession
     windows = benchmark_windows(benchmark, window)
     blocks = max(1, -(-windows.count() // max_windows))
-    found = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("row"), "text",
-                        F.lit(0).cast("long").alias("n_words"), F.array().cast("array<int>").alias("spans"),
-                        F.array().cast("array<string>").alias("items"))
+    held = []
     for k in range(blocks):
         part = windows.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == k)
-        held = spark.sparkContext.broadcast({r["words"].encode(): r["items"] for r in part.toLocalIterator()})
-        last = k == blocks - 1
-        names = ["row", "n_words", "spans", "items"] + ([] if last else ["text"])
-        found = found.mapInArrow(_scanner(held, last), T.StructType([found.schema[c] for c in names]))
-    return found
+        held.append(spark.sparkContext.broadcast({r["words"].encode(): r["items"] for r in part.toLocalIterator()}))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("row"), "text")
+    found = T.StructType([rows.schema["row"], T.StructField("n_words", T.LongType()),
+                          T.StructField("spans", T.ArrayType(T.IntegerType())), T.StructField("items", T.ArrayType(T.StringType()))])
+    return rows.mapInArrow(_scanner(held), found)
 
 
 def hit_words() -> F.Column:
