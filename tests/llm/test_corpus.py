@@ -120,7 +120,7 @@ def test_near_duplicates_in_large_groups(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(root))
 
 
-def test_contamination(spark, empty):
+def test_contamination(spark, empty, monkeypatch):
     rng = random.Random(2)
     long_item, short_item = sentence(rng, 30, 10**6), "Alpha, beta GAMMA"
     items = [(1, long_item), (2, short_item), (3, None), (4, " ,"), (5, short_item), (10, long_item)]
@@ -129,8 +129,12 @@ def test_contamination(spark, empty):
     docs = {1: f"{other} {long_item.upper()} {other}", 2: f"{other} alpha BETA-gamma", 3: other, 4: None, 5: "",
             6: " ".join(long_item.split()[:12]), 7: " ".join(long_item.split()[5:18]), 8: "alpha beta gamma alpha beta gamma"}
     docs = spark.createDataFrame([(i, t, "x") for i, t in docs.items()], "doc_id long, text string, items string")
-    for most in (decontaminate.MAX_WINDOWS, 5):  # one broadcast, and several
-        found = decontaminate.find_contamination(docs, benchmark, max_windows=most).select(
+    for most, lot in ((decontaminate.MAX_WINDOWS, decontaminate.LOT), (5, decontaminate.LOT), (5, 1000)):  # one block, and several
+        monkeypatch.setattr(decontaminate, "LOT", lot)
+        scanned = decontaminate.find_contamination(docs, benchmark, max_windows=most)
+        plan = scanned._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("MapInArrow") == 1 and "Exchange" not in plan
+        found = scanned.select(
             "row.doc_id", "n_words", decontaminate.hit_words().alias("hit"), "items", decontaminate.is_contaminated().alias("bad"))
         assert {r.doc_id: tuple(r)[1:] for r in found.collect()} == {
             1: (630, 30, ["1", "10"], False), 2: (303, 3, ["2", "5"], False), 3: (300, 0, [], False), 4: (0, 0, [], False),
@@ -154,6 +158,24 @@ def test_archives(spark, tmp_path):
     assert warc.unchunked(warc.chunked(b"\r\n0\r\n" * 5000)) == b"\r\n0\r\n" * 5000
 
 
+def test_archive_round_trip_matches_brute_force(spark, tmp_path):
+    """Also with page_ids that are null or name several pages, and with an empty table."""
+    pages = [(1, "http://a", "a" * 1500), (1, "http://b", "b" * 3000), (2, "http://c", "a" * 1500), (2, "http://d", "é" * 2000),
+             (3, None, "b" * 3000), (None, "http://e", "b" * 3000), (4, "http://f", "short"), (5, "http://g", "short"), (6, "h", None),
+             (7, "http://i", "x" * 300_000), (8, "http://j j", "x" * 300_000)]
+    expected = []
+    for page_id, _, html in pages:
+        payload = (html or "").encode()
+        last = max(p for p, _, h in pages if h == html and p is not None)
+        refers_to = last if len(payload) >= 1000 and last != page_id else None
+        expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), "revisit" if refers_to else "response", refers_to))
+    for k, rows in enumerate((pages, [])):
+        folder = tmp_path / str(k)
+        spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3).write.parquet(str(folder / "pages.parquet"))
+        found = [tuple(r) for r in warc.archive_round_trip(spark, str(folder)).collect()]
+        assert sorted(found, key=str) == sorted(expected if rows else [], key=str)
+
+
 def test_language_model(spark, corpus, empty):
     model = language_model.train(corpus, top=8)
     tokens = [[*(r.text or "").encode().lower().split(), b""] for r in corpus.collect()]
