@@ -13,7 +13,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.words import text_bytes
@@ -22,30 +22,32 @@ from tessera.sources.tables import table_path
 PROFILE = 400  # n-grams per profile
 UNKNOWN = "und"
 
-_BITS = np.uint32(10)  # per character; characters beyond Latin share codes, which costs only sharpness
+_BITS = np.uint64(21)  # per character, enough for all of Unicode
+_GAP = 1  # stands for whatever lies between words
 
 
 @cache
 def _letter_codes() -> np.ndarray:
-    """A code from 1 to 1023 for every letter, lower and upper case alike; 0 for all other characters."""
-    codes = np.zeros(0x110000, np.uint32)
+    """The code point of every letter, in lower case; ``_GAP`` for all other characters."""
+    codes = np.full(0x110000, _GAP, np.uint64)
     for c in range(0x41, 0x110000):
         if not 0xD800 <= c < 0xE000 and chr(c).isalpha():
-            low = ord(chr(c).lower()[0])
-            codes[c] = low if low < 1024 else 1 + low * 2654435761 % 2**32 % 1023
+            codes[c] = ord(chr(c).lower()[0])
     return codes
 
 
 def text_grams(text: bytes) -> np.ndarray:
     """The codes of all n-grams of one to three characters, with repeats; empty for a text without letters."""
     codes = _letter_codes()[np.frombuffer(text.decode("utf-8", "replace").encode("utf-32-le"), np.uint32)]
-    if not codes.any():
-        return np.zeros(0, np.uint32)
-    codes = np.concatenate([np.zeros(1, np.uint32), codes, np.zeros(1, np.uint32)])
-    codes = codes[(codes > 0) | np.concatenate([[True], codes[:-1] > 0])]  # one gap between words
+    gap = np.full(1, _GAP, np.uint64)
+    codes = np.concatenate([gap, codes, gap])
+    codes = codes[(codes > _GAP) | np.concatenate([[True], codes[:-1] > _GAP])]  # one gap between words
+    letters = codes > _GAP
+    if not letters.any():
+        return np.zeros(0, np.uint64)
     pairs = (codes[:-1] << _BITS) | codes[1:]
-    triples = ((pairs[:-1] << _BITS) | codes[2:])[codes[1:-1] > 0]
-    return np.concatenate([codes[codes > 0], pairs, triples])
+    triples = ((pairs[:-1] << _BITS) | codes[2:])[letters[1:-1]]
+    return np.concatenate([codes[letters], pairs, triples])
 
 
 def ranked(grams: np.ndarray, size: int) -> np.ndarray:
@@ -78,9 +80,12 @@ def train_profiles(docs: DataFrame, size: int = PROFILE) -> dict[str, np.ndarray
     """
     counts = (docs.where("lang IS NOT NULL AND text IS NOT NULL").select("text", "lang")
               .mapInArrow(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    best = F.slice(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("n"), "gram"))), 1, size)
-    rows = counts.groupBy("lang").agg(best.alias("best")).collect()
-    return {r["lang"]: np.array([x["gram"] for x in r["best"]], np.uint32) for r in sorted(rows, key=lambda r: r["lang"])}
+    # Spark applies the limit within each task first, so no task meets all n-grams of a language.
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    profiles: dict[str, list[int]] = {}
+    for row in sorted(counts.withColumn("rank", rank).where(F.col("rank") <= size).collect(), key=lambda r: (r["lang"], r["rank"])):
+        profiles.setdefault(row["lang"], []).append(row["gram"])
+    return {lang: np.array(grams, np.uint64) for lang, grams in profiles.items()}
 
 
 def identify(docs: DataFrame, profiles: dict[str, np.ndarray], keep: list[str] | None = None) -> DataFrame:
@@ -92,7 +97,7 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], keep: list[str] |
     """
     names, size = list(profiles), max([1, *map(len, profiles.values())])
     # One row per known n-gram with its rank in each profile, or the profile length where it is missing.
-    known = np.unique(np.concatenate([np.zeros(0, np.uint32), *profiles.values()]))
+    known = np.unique(np.concatenate([np.zeros(0, np.uint64), *profiles.values()]))
     ranks = np.full((len(known) + 1, len(names)), -1, np.int64)
     for k, profile in enumerate(profiles.values()):
         ranks[np.searchsorted(known, profile), k] = np.arange(len(profile))
@@ -131,5 +136,5 @@ def predicted_languages(spark: SparkSession, base: str) -> DataFrame:
 def keep_identified(docs: DataFrame) -> DataFrame:
     """``docs`` without the texts that have no language: null texts and those without a letter."""
     # Where no text is labelled, a profile that shares no n-gram with any text still tells texts with letters from those without.
-    profiles = train_profiles(docs) or {"any": np.zeros(1, np.uint32)}
+    profiles = train_profiles(docs) or {"any": np.zeros(1, np.uint64)}
     return identify(docs, profiles).where(F.col("lang_pred") != UNKNOWN).select("row.*")

@@ -250,6 +250,32 @@ def test_language_on_held_out_texts(spark, medium, corpus, empty):
     assert {r.lang_pred for r in language_id.identify(corpus, {}).collect()} == {"und"}
 
 
+def test_languages_match_brute_force(spark):
+    """Distances follow from the rank lists, in any script."""
+    def code(gram):
+        return sum((1 if c == " " else ord(c)) << 21 * k for k, c in enumerate(reversed(gram)))
+
+    def ranks(texts):
+        counts = Counter()
+        for text in texts:
+            line = "".join(c if c.isalpha() else " " for c in text.lower())
+            line = f" {' '.join(line.split())} "
+            grams = [line[i:i + n] for n in (1, 2, 3) for i in range(len(line) - n + 1)]
+            counts.update(g for g in grams if g != " " and g[1:2] != " " or len(g) == 2)
+        return sorted(counts, key=lambda g: (-counts[g], code(g)))[:30]
+
+    texts = {"ru": ["река и старый дом", "сад и старая река"], "zh": ["河流和老房子", "花园和河流"], "el": ["το ποτάμι και το σπίτι"]}
+    docs = spark.createDataFrame([(t, lang) for lang, own in texts.items() for t in own], "text string, lang string")
+    profiles = {lang: ranks(own) for lang, own in sorted(texts.items())}
+    trained = language_id.train_profiles(docs, 30)
+    assert {lang: own.tolist() for lang, own in trained.items()} == {lang: [code(g) for g in own] for lang, own in profiles.items()}
+    for row in language_id.identify(docs, trained).collect():
+        own = ranks([row.row.text])
+        apart = {lang: sum(abs(p.index(g) - k) if g in p else 30 for k, g in enumerate(own)) for lang, p in profiles.items()}
+        assert row.lang_pred == row.row.lang == min(apart, key=apart.get)
+        assert row.score == pytest.approx(1 - min(apart.values()) / (30 * len(own)))
+
+
 def test_texts_with_letters_stay_without_labels(spark):
     docs = spark.createDataFrame([(1, "One", None), (2, "12 34", None), (3, None, None), (4, "é", None)],
                                  "doc_id long, text string, lang string")
