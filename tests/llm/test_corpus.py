@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from oracle import assert_same
 
@@ -238,7 +239,25 @@ def test_quality_on_held_out_labels(spark, medium, corpus):
     rows = found.where("held_out").collect()
     assert np.mean([r.predicted == r.quality for r in rows]) > 0.95
     weights = quality.fit_ranking(np.zeros((0, quality.N_FEATURES)), np.ones((2, quality.N_FEATURES)))
-    assert all(0 <= r.score <= 1 for r in quality.score_quality(corpus, *weights).collect())
+    assert not weights.any() and all(0 <= r.score <= 1 for r in quality.score_quality(corpus, weights, 0.0).collect())
+
+
+def test_quality_ranks_by_words_and_cuts_by_all_labels(spark, empty):
+    """Good and bad texts differ in their words only. The weights come from few labels, the cut from all."""
+    rng = random.Random(4)
+    words = {1: ["river", "house", "green"], 0: ["spamm", "clicc", "phony"]}
+    texts = [(i, " ".join(rng.choice(words[i % 4 > 0]) for _ in range(40)), int(i % 4 > 0)) for i in range(400)]
+    rows = [(i, t) for i, t, _ in [*texts, texts[0]]] + [(900, None), (901, ""), (None, "river")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, q) for i, _, q in texts] + [(900, 0), (901, None), (None, 1)], "doc_id long, quality int")
+    weights, cut = quality.train_ranking(docs, labels, sample=60)
+    found = quality.score_quality(docs, weights, cut).collect()
+    assert len(found) == docs.count() and {r.score for r in found if r.doc_id in (900, 901)} == {0.0}
+    kinds = {i: q for i, _, q in texts}
+    assert np.mean([(r.score >= quality.CUT) == kinds[r.doc_id] for r in found if r.doc_id in kinds]) > 0.98
+    raw = quality.text_features(pa.array([t for _, t, _ in [*texts, texts[0]]] + [None])) @ weights
+    assert abs(np.mean(raw < cut) - 102 / 402) < 0.01
+    assert quality.train_ranking(empty, labels)[1] == 0 and quality.score_quality(empty, weights, cut).count() == 0
 
 
 def test_language_on_held_out_texts(spark, medium, corpus, empty):
