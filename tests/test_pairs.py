@@ -2,8 +2,9 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from tessera.operators import pairs
+from tessera.operators import metric_index, pairs
 
 
 def test_every_pair_meets_once(spark):
@@ -17,3 +18,17 @@ def test_every_pair_meets_once(spark):
         assert parts["n"].sum().tolist() == [400] * 45 and parts["total"].sum().tolist() == [sum(range(400))] * 45
         assert parts.size().max() <= pairs.STRETCHES
     assert pairs.across(left, right.limit(0), work, "id long, n long, total long").count() == 0
+
+
+def test_far_candidates_are_not_kept(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(600, 32))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, v array<double>")
+    queries = rows.selectExpr("id AS qid", "v", "double('inf') AS reach")
+    blocks, cells = metric_index.build(rows.withColumnRenamed("id", "rid"), "euclidean", 10)
+    found = metric_index._search_others(queries, blocks, cells, 5, True, None)
+    assert found.count() <= 600 * 5 * pairs.STRETCHES  # not five for each of the 60 blocks and more
+    nearest = found.groupBy("qid").agg({"distance": "min"}).toPandas().set_index("qid")["min(distance)"].sort_index()
+    d = np.sqrt(((x[:, None] - x) ** 2).sum(2))
+    np.fill_diagonal(d, np.inf)
+    assert (nearest >= d.min(1) - 1e-9).all() and np.mean(np.isclose(nearest, d.min(1))) == pytest.approx(1, abs=0.2)
