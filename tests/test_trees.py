@@ -102,3 +102,13 @@ def test_enrolled_students_are_scored_by_the_tree_of_the_others(spark, small, tm
     assert np.allclose(leaves.mean().loc[found["leaf_id"]], found["p_dropout"])
     assert (leaves.size().loc[found["leaf_id"]].to_numpy() == found["leaf_n"]).all()
     assert spark.read.parquet(path).where("feature IS NULL").count() == found["leaf_id"].nunique()
+
+
+@pytest.mark.parametrize("held", [None, 0])
+def test_large_nodes_without_held_rows_or_targets(spark, held):
+    rows = spark.createDataFrame([(i, float(i % 50), float(i % 50 > 20), held if i % 50 < 20 and i % 2 else None) for i in range(400)],
+                                 "id long, a double, y double, fold int")
+    nodes, placed = tree.grow(rows, "id", ["a"], "y", fold="fold", places="all", small=20)
+    found = {r["node"]: (r["n"] + r["held_n"], r["held_total"]) for r in nodes.collect()}
+    assert found == {0: (400, 0.0), 1: (168, 0.0), 2: (232, 0.0)}
+    assert placed.count() == 400
