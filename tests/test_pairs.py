@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tessera.operators import metric_index, pairs
+from tessera.operators import metric_index, neighbours, pairs
 
 
 def test_every_pair_meets_once(spark):
@@ -32,3 +32,15 @@ def test_far_candidates_are_not_kept(spark):
     d = np.sqrt(((x[:, None] - x) ** 2).sum(2))
     np.fill_diagonal(d, np.inf)
     assert (nearest >= d.min(1) - 1e-9).all() and np.mean(np.isclose(nearest, d.min(1))) == pytest.approx(1, abs=0.2)
+
+
+def test_nearest_by_prefix_copies_no_row_to_blocks(spark, capsys):
+    x = np.random.default_rng(5).normal(size=(300, 20)).round(1)
+    x[7] = x[3]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "rid long, v array<double>")
+    found = neighbours.prefix_nearest(rows.where("rid >= 250").withColumnRenamed("rid", "qid"), rows.where("rid < 250"), [2, 9, 20])
+    found.explain()
+    assert "CoGroups" not in capsys.readouterr().out  # which would need each row once for each block of the others
+    for r in found.where("k > 2").collect():
+        assert r["rid"] == ((x[:250, :r["k"]] - x[r["qid"], :r["k"]]) ** 2).sum(1).round(9).argmin()
+    assert found.count() == 150
