@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import running, tree
 from tessera.plans import outcomes, wine
@@ -58,6 +59,13 @@ def test_leaves_match_brute_force(spark, entropy, min_split, depth, small):
             assert np.allclose(table[table["parent"].notna()].groupby("parent")[column].sum().loc[inner.index], inner[column])
 
 
+def test_nodes_are_sent_to_the_rows(spark, capsys):
+    state = spark.createDataFrame([(i, 0.0, [0.0], -1, [0]) for i in range(9)], "id long, y double, x array<double>, fold int, nodes array<long>")
+    nodes = spark.createDataFrame([(0,)], "node long")
+    tree._rows_in(state, nodes).explain()
+    assert "Inner, BuildRight" in capsys.readouterr().out
+
+
 def test_running_sums(spark):
     rows = [("ab"[i % 2], i // 2, float(i)) for i in range(101)]
     found = running.running_sums(spark.createDataFrame(rows, "k string, v int, c double").repartition(5), "v", ["c"], ["k"]).collect()
@@ -68,6 +76,13 @@ def test_running_sums(spark):
         assert r.next == min((v for v, _ in own if v > r.v), default=None)
 
 
+def test_running_sums_do_not_broadcast_the_rows(spark, capsys):
+    found = running.running_sums(spark.range(100).withColumn("c", F.lit(1)), "id", ["c"])
+    found.explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+    assert found.where("c_upto = id + 1").count() == 100
+
+
 def test_wine_tree_and_least_squares_by_fold(spark, small):
     found = wine.wine_tree_vs_linear(spark, small).toPandas().sort_values("fold")
     rows = wine.plausible_complete_wines(spark, small).toPandas().sort_values("sample_id")
