@@ -10,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from tessera.operators import cluster, glm
-from tessera.plans import specimens, wine
+from tessera.plans import ensembles, specimens, wine
 
 
 def _mllib(rows, feats, label, lam, family):
@@ -121,3 +121,12 @@ def test_mixture_k1_is_the_gaussian_fit_and_posteriors_are_valid(spark, small):
     out = specimens.specimen_gaussian_mixture(spark, small).toPandas()
     assert ((out["posterior"] > 0) & (out["posterior"] <= 1 + 1e-12)).all()
     assert len(out) == len(x)
+
+
+def test_bootstrap_samples_are_counted_in_one_byte_a_row(spark):
+    rows = spark.range(70_000).select(F.col("id").alias("sid"))  # more than one block of positions
+    counted = ensembles.bootstrap_counts(rows, "sid", 3)
+    assert dict(counted.dtypes)["counts"] == "array<tinyint>"
+    counts = np.array([r["counts"] for r in counted.select("counts").collect()])
+    assert counts.shape == (70_000, 3) and (counts.sum(0) == 70_000).all()
+    assert np.allclose((counts == 0).mean(0), np.exp(-1), atol=0.01)
