@@ -79,3 +79,19 @@ def test_alcohol_net_is_at_rest_and_written(spark, small, tmp_path):
     steps = spark.read.parquet(f"{tmp_path}/steps").toPandas()
     assert all((np.diff(own.sort_values("step")["loss"]) <= 0).all() for _, own in steps.groupby("start"))
     assert spark.read.parquet(f"{tmp_path}/net").where("deviation > 0").count() == 20
+
+
+def test_training_rows_are_packed_exactly_and_for_the_tasks_at_hand(spark):
+    slots = spark.sparkContext.defaultParallelism
+    values = np.array([[3, 0.1, -40_000, 2.5], [-128, 1e-300, 7, np.nan], [127, 1 / 3, 16_777_217, np.inf]])
+    rows = spark.createDataFrame([(k, values[k % 3].tolist(), k / 7, k % 5, k % 2) for k in range(2000)],
+                                 "id long, x array<double>, y double, _o int, _i int").repartition(5 * slots, "id")
+    packed = nets._packed(rows)
+    assert packed.rdd.getNumPartitions() <= slots
+    parts = list(nets._chunks(packed.toArrow().to_batches()))
+    ids, outer, inner, y, x = (np.concatenate([part[k] for part in parts]) for k in range(5))
+    assert sorted(ids) == list(range(2000))
+    np.testing.assert_array_equal(x, values[ids % 3])
+    np.testing.assert_array_equal(y, ids / 7)
+    np.testing.assert_array_equal((outer, inner), (ids % 5, ids % 2))
+    packed.unpersist()
