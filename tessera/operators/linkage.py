@@ -1,12 +1,17 @@
 """Single-linkage clustering: a distributed minimum spanning tree and its merge order.
 
 The single-linkage merge table is Kruskal's algorithm run on the Euclidean
-minimum spanning tree. The tree is found by Borůvka rounds: one blocked pair
-pass gives every point its nearest point in another component, each
-component keeps its shortest such edge (ties by the point ids, so no cycle
-can form), and components are merged by pointer jumping over the small table
-of chosen edges. Components at least halve each round, so there are about
-log2(N) pair passes; the point table is checkpointed each round.
+minimum spanning tree. The tree is found by Borůvka rounds: each component
+takes the shortest edge to a point in another one (ties by the point ids, so
+no cycle can form), and components are merged by pointer jumping over the
+small table of chosen edges. Components at least halve each round, so there
+are at most log2(N) rounds; the point table is checkpointed each round.
+
+Equal points are joined to the first of them beforehand. In a tree of boxes,
+a point looks for other components in its own leaf first, and then only in
+leaves that are closer than the shortest edge known for its component and
+aren't wholly part of it, so a round's work grows with the points and not
+with their pairs.
 
 The merge table itself is sequential by definition (each merge depends on
 the ones before), so the N - 1 tree edges, sorted, are replayed by a
@@ -16,12 +21,16 @@ refused above ``MAX_MERGE_EDGES``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tessera.operators.neighbours import nearest_other_component
+from tessera.operators import boxes
+from tessera.operators.metric_index import SLICE
 from tessera.session import cut_lineage
 
 MAX_MERGE_EDGES = 50_000_000
@@ -40,22 +49,70 @@ def _resolve(parent: DataFrame) -> DataFrame:
         parent = hop
 
 
-def minimum_spanning_tree(points: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _far_bounds(leaves: list[Row], dims: int) -> list[tuple[int, float]]:
+    """(comp, distance): for components that have a leaf to themselves, how far at most another component is, by one point of each leaf."""
+    comp, alone = np.array([r["one"]["comp"] for r in leaves]), np.array([r["low"] == r["high"] for r in leaves])
+    x = np.array([r["one"]["v"] for r in leaves]).reshape(-1, dims)
+    bounds: dict[int, float] = {}
+    for k in np.flatnonzero(alone):
+        others = x[comp != comp[k]]
+        if len(others):
+            bounds[int(comp[k])] = min(bounds.get(int(comp[k]), np.inf), float(np.sqrt(((others - x[k]) ** 2).sum(1).min())))
+    return list(bounds.items())
+
+
+def _shortest_edges(state: DataFrame, tree: boxes.Tree, leaves: list[Row]) -> DataFrame:
+    """(qid, qc, rid, rc, d2) with the shortest edge of every component of ``state`` (id, comp, v, leaf) to another one."""
+    spark = state.sparkSession
+    rows = state.select("id", "v", "leaf", F.col("comp").alias("part"))
+    home = cut_lineage(boxes.search(rows.withColumn("reach", F.lit(float("inf"))), rows, tree.metric, 1), "home")
+    known = home.groupBy("part").agg(F.min(F.col("near")[0]["distance"]).alias("known"))
+    far = spark.createDataFrame(_far_bounds(leaves, tree.low.shape[1]), "part long, far double")
+    whole = np.full(len(tree.count), -1)  # the place of the component that has this leaf to itself
+    comps = np.array([r["low"] for r in leaves])
+    for at, r in enumerate(leaves):
+        if r["low"] == r["high"]:
+            whole[r["leaf"]] = at
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(at, SLICE) for b in batches for at in range(0, len(b), SLICE)):
+            row, leaf = tree.close(boxes.matrix(batch["v"]), batch["reach"].to_numpy())
+            own = (whole[leaf] >= 0) & (comps[whole[leaf]] == batch["part"].to_numpy()[row])
+            other = ~own & (leaf != batch["leaf"].to_numpy()[row])
+            sent = batch.take(pa.array(row[other]))
+            yield pa.RecordBatch.from_arrays([sent["id"], sent["v"], pa.array(leaf[other]), sent["part"], sent["reach"]],
+                                             names=["id", "v", "leaf", "part", "reach"])
+
+    bounded = rows.join(known, "part", "left").join(F.broadcast(far), "part", "left").select(
+        "id", "v", "leaf", "part", F.least("known", "far").alias("reach")).sortWithinPartitions("leaf")
+    sent = bounded.mapInArrow(visit, "id long, v array<double>, leaf long, part long, reach double")
+    found = home.unionByName(boxes.search(sent, rows, tree.metric, 1)).select("id", "part", F.col("near")[0].alias("r"))
+    order = F.struct("r.key", F.least("id", "r.rid"), F.greatest("id", "r.rid"))
+    best = found.groupBy("part").agg(F.min_by(F.struct("id", "r"), order).alias("e")).select(
+        F.col("e.id").alias("qid"), F.col("part").alias("qc"), F.col("e.r.rid").alias("rid"), F.col("e.r.key").alias("d2"))
+    return best.join(state.select(F.col("id").alias("rid"), F.col("comp").alias("rc")), "rid")
+
+
+def minimum_spanning_tree(points: DataFrame, max_rounds: int = 64, leaf_rows: int = boxes.LEAF_ROWS) -> DataFrame:
     """``(u, v, distance)``: Euclidean minimum spanning forest of ``points`` (``id long, v array<double>``)."""
-    state = cut_lineage(points.select("id", F.col("id").alias("comp"), "v"))
-    edges = None
+    points = cut_lineage(points.select("id", "v"), "points")
+    firsts = cut_lineage(points.groupBy("v").agg(F.min("id").alias("id")), "firsts")
+    edges = points.join(firsts.withColumnRenamed("id", "u"), "v").where("id != u").select(
+        "u", F.col("id").alias("v"), F.lit(0.0).alias("distance"))
+    if firsts.isEmpty():
+        return edges
+    dealt, tree = boxes.build(firsts, leaf_rows=leaf_rows)
+    state = dealt.withColumn("comp", F.col("id"))
     for _ in range(max_rounds):
-        if state.select("comp").distinct().limit(2).count() < 2:
+        leaves = state.groupBy("leaf").agg(F.min("comp").alias("low"), F.max("comp").alias("high"),
+                                           F.min_by(F.struct("comp", "v"), "id").alias("one")).collect()
+        if len({c for r in leaves for c in (r["low"], r["high"])}) < 2:
             break
-        near = nearest_other_component(state)
-        key = F.struct("d2", F.least("qid", "rid"), F.greatest("qid", "rid"))
-        best = (near.groupBy("qc").agg(F.min_by(F.struct("qid", "rid", "rc", "d2"), key).alias("e"))
-                .select(F.col("qc").alias("comp"), "e.qid", "e.rid", "e.rc", "e.d2"))
+        best = _shortest_edges(state, tree, leaves).select(F.col("qc").alias("comp"), "qid", "rid", "rc", "d2")
         best = cut_lineage(best)
         chosen = best.select(F.least("qid", "rid").alias("u"), F.greatest("qid", "rid").alias("v"),
                              F.sqrt("d2").alias("distance")).distinct()
-        edges = chosen if edges is None else edges.unionByName(chosen)
-        edges = cut_lineage(edges)
+        edges = cut_lineage(edges.unionByName(chosen))
         # Each component points at the component across its chosen edge; of a mutual pair the
         # smaller id becomes the root, which leaves a forest of rooted trees.
         ptr = best.select("comp", F.col("rc").alias("to"))
@@ -65,7 +122,7 @@ def minimum_spanning_tree(points: DataFrame, max_rounds: int = 64) -> DataFrame:
                           .otherwise(F.col("to")).alias("parent")))
         root = _resolve(cut_lineage(parent))
         state = cut_lineage(state.join(root, "comp", "left")
-                            .select("id", F.coalesce("parent", "comp").alias("comp"), "v"))
+                            .select("id", F.coalesce("parent", "comp").alias("comp"), "v", "leaf"))
     return edges
 
 
