@@ -25,6 +25,10 @@ from pyspark.sql import functions as F
 
 from tessera.operators.sums import SCHEMA, array_batch, array_sums
 
+# Rows and components that a task computes at once; together they keep its arrays in the cache.
+LOT_ROWS = 512
+LOT_COMPONENTS = 64
+
 
 @dataclass
 class Mixture:
@@ -77,7 +81,7 @@ def _initial(models: list[Mixture], rows: DataFrame, d: int, reg: float, cov0: n
         picks[s] = [(r["fold"], np.asarray(r["x"], dtype=float)) for r in got]
     for m in models:
         chosen = [x for f, x in picks[m.start] if f != m.held_out][: m.k]
-        m.means = np.array(chosen)
+        m.means = np.resize(chosen, (m.k, d))  # fewer rows than components begin several of them
         m.covs = np.array([cov0 + reg * np.eye(d)] * m.k)
         m.weights = np.full(m.k, 1.0 / m.k)
 
@@ -89,69 +93,92 @@ def fit(rows: DataFrame, d: int, models: list[Mixture], reg: float = 1e-6, tol:
     stats = src.select(F.posexplode("x").alias("j", "v")).groupBy("j").agg(F.var_pop("v").alias("s")).collect()
     cov0 = np.diag([r["s"] for r in sorted(stats, key=lambda r: r["j"])])
     _initial(models, src, d, reg, cov0)
+    centre = np.mean([m.means.mean(0) for m in models], axis=0)  # products of small values lose less to rounding
     for it in range(1, max_iter + 1):
         running = [m for m in models if not m.done]
         if not running:
             break
-        sums = _estep(src, d, running)
+        sums = _estep(src, d, running, centre)
         for m, (n, ll, nk, sk, qk) in zip(running, sums):
             mean_ll = ll / n if n else -np.inf
             nk = np.maximum(nk, 10 * np.finfo(float).eps)
             m.weights = nk / nk.sum()
-            m.means = sk / nk[:, None]
-            m.covs = qk / nk[:, None, None] - np.einsum("ci,cj->cij", m.means, m.means) + reg * np.eye(d)
+            shifted = sk / nk[:, None]
+            m.means = shifted + centre
+            m.covs = qk / nk[:, None, None] - np.einsum("ci,cj->cij", shifted, shifted) + reg * np.eye(d)
             m.iterations = it
             if abs(mean_ll - m.loglik / max(m.n, 1)) < tol and np.isfinite(m.loglik):
                 m.done = True
             m.loglik, m.n = ll, n
     # Log-likelihood of the final parameters, on each model's training rows.
-    for m, (n, ll, *_rest) in zip(models, _estep(src, d, models)):
+    for m, (n, ll, *_rest) in zip(models, _estep(src, d, models, centre)):
         m.loglik, m.n = ll, n
     src.unpersist()
     return models
 
 
-def _estep(src: DataFrame, d: int, models: list[Mixture]):
-    packed = [(m.held_out, m.means, *m.params()) for m in models]
-    sizes = [2 + m.k * (1 + d + d * d) for m in models]
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
-
-    def run(batches):
-        acc = np.zeros(offsets[-1])
-        seen = False
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            seen = True
-            x = np.vstack(pdf["x"].to_numpy()).astype(float)
-            fold = pdf["fold"].to_numpy()
-            for i, (held, means, prec, lnorm) in enumerate(packed):
-                keep = fold != held
-                if not keep.any():
-                    continue
-                xs = x[keep]
-                lp = component_log_densities(xs, means, prec, lnorm)
-                lse = _logsumexp(lp)
-                r = np.exp(lp - lse[:, None])
-                k = len(means)
-                o = offsets[i]
-                acc[o] += len(xs)
-                acc[o + 1] += lse.sum()
-                acc[o + 2:o + 2 + k] += r.sum(0)
-                acc[o + 2 + k:o + 2 + k + k * d] += (r.T @ xs).ravel()
-                acc[o + 2 + k + k * d:o + sizes[i]] += np.einsum("nc,ni,nj->cij", r, xs, xs).ravel()
-        if seen:
-            yield pd.DataFrame({"k": np.arange(len(acc), dtype=np.int64), "v": acc})
-
-    got = src.mapInPandas(run, "k long, v double").groupBy("k").agg(F.sum("v").alias("v")).collect()
-    acc = np.zeros(offsets[-1])
-    for r in got:
-        acc[r["k"]] = r["v"]
+def _lots(models: list[Mixture], centre: np.ndarray) -> list[tuple[list[int], np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Models with equally many components, a few at a time: (places, held-out folds, turns, turned means, log normalising terms)."""
+    by_k: dict[int, list[int]] = {}
+    for i, m in enumerate(models):
+        by_k.setdefault(m.k, []).append(i)
+    lots = []
+    for k, places in by_k.items():
+        size = max(1, LOT_COMPONENTS // k)
+        for some in (places[at:at + size] for at in range(0, len(places), size)):
+            prec, lnorm = (np.stack(part) for part in zip(*(models[i].params() for i in some), strict=True))
+            means = np.stack([models[i].means for i in some]) - centre
+            lots.append((some, np.array([models[i].held_out for i in some]), prec.reshape(-1, len(centre)),
+                         (prec @ means[..., None]).reshape(-1, 1), lnorm))
+    return lots
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], centre: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(folds, columns x rows around ``centre``) of a bounded number of rows."""
+    for batch in (b.slice(at, LOT_ROWS) for b in batches for at in range(0, len(b), LOT_ROWS)):
+        yield batch["fold"].to_numpy(), np.ascontiguousarray((_matrix(batch) - centre).T)
+
+
+def _shares(x: np.ndarray, turns: np.ndarray, turned_means: np.ndarray, lnorm: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Responsibilities (models x components x rows) and log densities (models x rows); ``x`` is columns x rows."""
+    turned = turns @ x
+    turned -= turned_means
+    np.square(turned, out=turned)
+    logs = turned.reshape(*lnorm.shape, *x.shape).sum(2)
+    logs *= -0.5
+    logs += lnorm[..., None]
+    top = logs.max(1)
+    logs -= top[:, None]
+    np.exp(logs, out=logs)
+    total = logs.sum(1)
+    logs /= total[:, None]
+    return logs, np.log(total) + top
+
+
+def _estep(src: DataFrame, d: int, models: list[Mixture], centre: np.ndarray):
+    """(rows, log-likelihood, weights, weighted sums, weighted products) of each model's training rows, taken around ``centre``."""
+    lots = _lots(models, centre)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = [np.zeros((len(held), 2)) for _, held, *_ in lots]
+        products = [np.zeros((lnorm.size, 1 + d + d * d)) for *_, lnorm in lots]
+        for fold, x in _chunks(batches, centre):
+            powers = np.vstack([np.ones(len(fold)), x, (x[:, None] * x).reshape(d * d, -1)]).T
+            for (_, held, *model), total, product in zip(lots, sums, products, strict=True):
+                share, density = _shares(x, *model)
+                kept = (fold != held[:, None]).astype(float)
+                share *= kept[:, None]
+                total += np.column_stack([kept.sum(1), (density * kept).sum(1)])
+                product += share.reshape(len(product), -1) @ powers
+        found = [(i, np.concatenate([own, part.ravel()])) for (places, *_), total, product in zip(lots, sums, products, strict=True)
+                 for i, own, part in zip(places, total, np.split(product, len(places)), strict=True)]
+        yield array_batch(*zip(*found, strict=True))
+
+    got = array_sums(src.select("fold", "x").mapInArrow(run, SCHEMA))
     out = []
     for i, m in enumerate(models):
-        o, k = offsets[i], m.k
-        out.append((acc[o], acc[o + 1], acc[o + 2:o + 2 + k], acc[o + 2 + k:o + 2 + k + k * d].reshape(k, d),
-                    acc[o + 2 + k + k * d:o + sizes[i]].reshape(k, d, d)))
+        product = got[i][2:].reshape(m.k, -1)
+        out.append((*got[i][:2], product[:, 0], product[:, 1:1 + d], product[:, 1 + d:].reshape(m.k, d, d)))
     return out
 
 
@@ -162,26 +189,17 @@ def free_parameters(k: int, d: int) -> int:
 
 def held_out_loglik(rows: DataFrame, d: int, models: list[Mixture]) -> list[float]:
     """Summed log-likelihood of each model's held-out fold rows."""
-    packed = [(m.held_out, m.means, *m.params()) for m in models]
+    centre = np.mean([m.means.mean(0) for m in models], axis=0)
+    lots = _lots(models, centre)
 
-    def run(batches):
-        acc = np.zeros(len(packed))
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.vstack(pdf["x"].to_numpy()).astype(float)
-            fold = pdf["fold"].to_numpy()
-            for i, (held, means, prec, lnorm) in enumerate(packed):
-                keep = fold == held
-                if keep.any():
-                    acc[i] += _logsumexp(component_log_densities(x[keep], means, prec, lnorm)).sum()
-        yield pd.DataFrame({"k": np.arange(len(acc), dtype=np.int64), "v": acc})
-
-    got = rows.select("fold", "x").mapInPandas(run, "k long, v double").groupBy("k").agg(F.sum("v").alias("v")).collect()
-    out = [0.0] * len(models)
-    for r in got:
-        out[r["k"]] = r["v"]
-    return out
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        acc = np.zeros(len(models))
+        for fold, x in _chunks(batches, centre):
+            for places, held, *model in lots:
+                acc[places] += (_shares(x, *model)[1] * (fold == held[:, None])).sum(1)
+        yield array_batch([0], [acc])
+
+    return array_sums(rows.select("fold", "x").mapInArrow(run, SCHEMA))[0].tolist()
 
 
 def assign(rows: DataFrame, d: int, model: Mixture) -> DataFrame:

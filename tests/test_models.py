@@ -123,6 +123,28 @@ def test_mixture_k1_is_the_gaussian_fit_and_posteriors_are_valid(spark, small):
     assert len(out) == len(x)
 
 
+def test_mixtures_fitted_together_equal_their_own_fits_wherever_the_data_lie(spark):
+    from tessera.operators import mixture
+
+    rng = np.random.default_rng(3)
+    x = np.round(np.vstack([rng.normal(0, 1, (400, 2)), rng.normal(9, 2, (300, 2))]) * 64) / 64  # exact after the move, too
+    made = [(i, i % 3 + 1, row.tolist(), (row + 2.0 ** 26).tolist()) for i, row in enumerate(x)]
+    table = spark.createDataFrame(made, "id long, fold int, x array<double>, far array<double>")
+    near, far = table.select("id", "fold", "x"), table.select("id", "fold", F.col("far").alias("x"))
+    kinds = [(1, 0), (2, 0), (2, 3), (1, 2)]
+    together = mixture.fit(near, 2, [mixture.Mixture(k, held, 0) for k, held in kinds])
+    moved = mixture.fit(far, 2, [mixture.Mixture(k, held, 0) for k, held in kinds])
+    for m, other, (k, held) in zip(together, moved, kinds, strict=True):
+        (alone,) = mixture.fit(near, 2, [mixture.Mixture(k, held, 0)])
+        assert m.n == sum(fold != held for _, fold, *_ in made)
+        assert m.loglik == pytest.approx(alone.loglik, rel=1e-9) and m.loglik == pytest.approx(other.loglik, rel=1e-6)
+        assert np.allclose(m.means, alone.means) and np.allclose(m.means + 2.0 ** 26, other.means)
+    kept = x[[fold == 3 for _, fold, *_ in made]]
+    means, params = together[2].means, together[2].params()
+    density = np.exp(mixture.component_log_densities(kept, means, *params)).sum(1)
+    assert mixture.held_out_loglik(near, 2, [together[2]]) == [pytest.approx(np.log(density).sum(), rel=1e-9)]
+
+
 def test_bootstrap_samples_are_counted_in_one_byte_a_row(spark):
     rows = spark.range(70_000).select(F.col("id").alias("sid"))  # more than one block of positions
     counted = ensembles.bootstrap_counts(rows, "sid", 3)
