@@ -82,7 +82,8 @@ def zscore_features(spark: SparkSession, base: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, base: str, students: DataFrame | None = None) -> DataFrame:
     """Mean, exact median, population deviation, min and max of each student feature; written as a table and read back."""
-    students = current_students(spark, base, FEATURES, students)
+    if students is None:  # the profile reads the rows three times
+        students = cut_lineage(current_students(spark, base, FEATURES), "current-students")
     return cut_lineage(profile.column_profile(students, FEATURES), "student-column-profile")
 
 

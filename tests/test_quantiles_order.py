@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.quantiles import exact_medians, exact_quantiles
-from tessera.plans import ensembles, notes
+from tessera.plans import ensembles, notes, students
 from tessera.session import cut_lineage
 
 
@@ -26,6 +26,24 @@ def test_quantiles_by_group(spark):
     assert got == {0: 500.0, 1: 500.0}
 
 
+def test_values_stay_in_their_tasks_until_they_are_counted(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the rows were many
+    rows = spark.range(100).select((F.col("id") % 2).alias("g"), F.col("id").cast("double").alias("v"))
+    try:
+        plan = exact_quantiles(rows, ["v"], [0.5], groups=["g"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_a_column_profile_derives_the_current_records_once(spark, small, monkeypatch):
+    seen = []
+    monkeypatch.setattr(students.profile, "column_profile", lambda df, columns: seen.append(df) or df.limit(1))
+    students.column_profile(spark, small)
+    assert "Aggregate" not in seen[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_vocabulary_has_every_index_once(spark, medium):
     rows = notes.corpus_vocabulary(spark, medium).select("term", "term_index").collect()
     assert len(rows) > 2400
