@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.pairs import from_bytes, narrow, to_bytes
 from tessera.operators.sums import SCHEMA, array_batch, array_sums
 
 # Rows and components that a task computes at once; together they keep its arrays in the cache.
@@ -248,14 +249,24 @@ def fit_diagonal(rows: DataFrame, centres: np.ndarray, reg: float = 1e-6, tol: f
     log-likelihood changes by less than ``tol``, and fails if ``limit`` passes don't suffice.
     """
     k, d = centres.shape
-    vectors = rows.select("x")
     shift = centres.mean(0)  # squares of shifted values lose less to rounding
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b for b in batches if len(b)):
+            values = pa.RecordBatch.from_arrays([pa.array(narrow(_matrix(batch).ravel()))], names=["x"])
+            yield pa.RecordBatch.from_arrays([pa.array([to_bytes(values)], pa.binary())], names=["pack"])
+
+    # Every pass reads all vectors, so they are kept as whole matrices, which a task takes without converting rows.
+    vectors = rows.select("x").mapInArrow(pack, "pack binary").cache()
+
+    def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for x in (from_bytes(p.as_buffer())["x"].to_numpy().reshape(-1, d) for batch in batches for p in batch["pack"]):
+            yield from (x[at:at + LOT_ROWS] - shift for at in range(0, len(x), LOT_ROWS))
+
     def sums(model: DiagonalMixture | None) -> np.ndarray:
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(2 + k * (1 + 2 * d))
-            for batch in (b for b in batches if len(b)):
-                x = _matrix(batch) - shift
+            for x in matrices(batches):
                 if model is None:
                     near = ((centres - shift) ** 2).sum(1) - 2 * x @ (centres - shift).T
                     share, density = np.eye(k)[near.argmin(1)], np.zeros(len(x))
@@ -278,6 +289,7 @@ def fit_diagonal(rows: DataFrame, centres: np.ndarray, reg: float = 1e-6, tol: f
     for _ in range(limit):
         total = sums(model)
         if abs(total[1] / total[0] - before) < tol:
+            vectors.unpersist()
             return DiagonalMixture(model.weights, model.means + shift, model.variances)
         model, before = update(total), total[1] / total[0]
     raise RuntimeError(f"the mixture has not settled after {limit} passes")

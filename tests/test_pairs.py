@@ -20,6 +20,13 @@ def test_every_pair_meets_once(spark):
     assert pairs.across(left, right.limit(0), work, "id long, n long, total long").count() == 0
 
 
+def test_narrow_numbers_are_the_same_numbers():
+    for values, kind in ((np.array([3.0, -127.0]), np.int8), (np.array([200.0]), np.int16), (np.arange(-64, 65) / 64, np.float32),
+                         (np.array([0.1]), np.float64), (np.array([np.nan, 1.0]), np.float64)):
+        packed = pairs.narrow(values)
+        assert packed.dtype == kind and np.array_equal(packed.astype(float), values, equal_nan=True)
+
+
 def test_far_candidates_are_not_kept(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(600, 32))
