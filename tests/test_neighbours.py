@@ -47,6 +47,26 @@ def test_knn_table_equals_brute_force_at_any_block_size(spark, small, block_rows
         assert np.allclose([d for _, d in got[q]], [d for _, d in want[q]])
 
 
+
+def test_outlier_scores_search_for_neighbours_once(spark, monkeypatch):
+    searched = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            searched.add(len(batch))
+            yield batch
+
+    found = spark.createDataFrame([(q, r, (q + r) % 3, 1.0) for q in range(3) for r in (1, 2)], "qid long, rank int, rid long, distance double")
+    monkeypatch.setattr(specimens.metric_index, "nearest", lambda *a, **k: found.mapInPandas(count, found.schema))
+    points = spark.createDataFrame([(i, [float(i)]) for i in range(3)], "id long, v array<double>")
+    spark.conf.set("spark.sql.exchange.reuse", "false")  # larger plans differ too much for Spark to reuse a part
+    try:
+        assert len(specimens.knn_outlier_scores(points, 2).collect()) == 3
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert searched.value == 6
+
+
 def test_knn_loo_sweep_matches_brute_force(spark, small):
     ids, x, sp = _specimen_matrix(small)
     keep = np.array([s is not None for s in sp])
