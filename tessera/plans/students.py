@@ -364,7 +364,8 @@ def profile_study(spark: SparkSession, base: str, out_root: str | None = None) -
         ("outcome_labels", outcome_labels), ("outcome_class_counts", outcome_class_counts),
         ("dense_rank_codes", dense_rank_codes), ("course_one_hot", course_one_hot),
         ("column_profile", column_profile), ("correlation_matrix", correlation_matrix),
-        ("collinear_pairs", collinear_pairs), ("pca_variance", pca_variance), ("pca_loadings", pca_loadings),
+        ("collinear_pairs", lambda *_: profile.collinear_pairs(spark.read.parquet(os.path.join(run, "correlation_matrix")), FEATURES)),
+        ("pca_variance", pca_variance), ("pca_loadings", pca_loadings),
         ("histograms", histograms), ("programme_outcome_rates", programme_outcome_rates),
         ("admission_box_stats", admission_box_stats),
     ]

@@ -57,3 +57,12 @@ def test_boosting_draws_are_complete_after_a_lineage_cut(spark):
         sums, _ = ensembles._partition_sums(state, F.lit(0.0))
         drawn = ensembles._partition_draw(state, 5000, {p: b + g for p, (b, g) in sums.items()}, 1, 0)
         assert drawn.agg(F.sum("c")).first()[0] == 5000
+
+
+def test_the_profile_study_correlates_the_features_once(spark, small, monkeypatch):
+    calls, table = [], students.profile.correlation_table
+    monkeypatch.setattr(students.profile, "correlation_table", lambda *given: calls.append(given) or table(*given))
+    sections = {r["section"]: r["path"] for r in students.profile_study(spark, small).collect()}
+    assert len(calls) == 1
+    pairs = spark.read.parquet(sections["correlation_matrix"]).where("abs(r) > 0.7 AND col_a != col_b").count()
+    assert spark.read.parquet(sections["collinear_pairs"]).count() * 2 == pairs > 0
